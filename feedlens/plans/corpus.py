@@ -409,3 +409,11 @@ CLASSIFY_SNAPSHOTS_SQL = "WITH " + _scored(
     "SELECT path, text FROM count_files WHERE NOT (starts_with(string_split(path, '/')[-1], '_')"
     " OR starts_with(string_split(path, '/')[-1], '.'))") + """
 SELECT path, label_id, label FROM best WHERE k = 1"""
+
+CLASSIFY_TRENDS_SQL = "WITH " + _scored(r"""
+    WITH p AS (SELECT DISTINCT post_id, ts, text FROM posts),
+    t AS (SELECT ts, unnest(list_filter(string_split(text, ' '), lambda x: starts_with(x, '#'))) AS tag FROM p),
+    w AS (SELECT DISTINCT to_timestamp((epoch_us(ts) // 2000000) * 2 + 2 * k) AS window_end, tag
+          FROM t, range(1, 16) r(k))
+    SELECT window_end AS path, string_agg(tag, ' ') AS text FROM w GROUP BY window_end""") + """
+SELECT path AS window_end, label_id, label FROM best WHERE k = 1"""

@@ -99,11 +99,14 @@ def write_count_snapshots(counts: DataFrame, root: str) -> None:
     """Write each window's counts, in ``pos`` order, under ``tags=<epoch ms>``.
 
     One task writes each window, so a window is one file holding its records
-    in rank order, each followed by a newline.
+    in rank order, each followed by a newline.  Windows are hash-spread over
+    several writer tasks per core, since per-file overhead dominates.
     """
     rows = count_record_lines(counts).select(
         F.unix_millis("window_end").alias("tags"), "pos", "record")
-    (rows.repartition("tags").sortWithinPartitions("tags", "pos")
+    # Many small folders: spread them over several writer tasks per core.
+    writers = rows.sparkSession.sparkContext.defaultParallelism * 4
+    (rows.repartition(writers, "tags").sortWithinPartitions("tags", "pos")
      .select("tags", "record").write.mode("overwrite").partitionBy("tags").text(root))
 
 
