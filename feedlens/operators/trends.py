@@ -29,8 +29,14 @@ from feedlens.functions.columns import hashtags, parse_duration, words
 
 
 def unique_posts(posts: DataFrame) -> DataFrame:
-    """One row per ``post_id``; copies of a post are identical rows."""
-    return posts.dropDuplicates(["post_id"])
+    """One row per ``post_id``.
+
+    Copies of a post are identical rows, so a plain ``distinct`` (a hash
+    aggregate on the row, combined map-side) removes them; unlike
+    ``dropDuplicates`` on the id it never falls back to a sort-based
+    aggregate for the text payload.
+    """
+    return posts.distinct()
 
 
 def keyword_filter(posts: DataFrame, keywords: Sequence[str]) -> DataFrame:
@@ -56,7 +62,7 @@ def tag_occurrences(posts: DataFrame) -> DataFrame:
     tagged = (posts
               .select("post_id", "user_id", "ts", hashtags(F.col("text")).alias("tags"))
               .filter(F.size("tags") > 0)
-              .dropDuplicates(["post_id"]))
+              .distinct())
     return tagged.select("post_id", "user_id", "ts",
                          F.posexplode("tags").alias("pos", "tag"))
 
@@ -91,10 +97,14 @@ def window_counts(tags: DataFrame, length: str | int = "60 seconds",
                .select((F.floor(_micros(F.col("ts")) / slide_us) * slide_us).alias("b"), "tag")
                .groupBy("b", "tag").agg(F.count(F.lit(1)).alias("c")))
     ends = buckets.select(_covering_ends(F.col("b"), slide_us, fan_out), "tag", "c")
-    counts = ends.groupBy("end_us", "tag").agg(F.sum("c").alias("n"))
-    return counts.select(F.timestamp_micros(F.col("end_us") - length_us).alias("window_start"),
-                         F.timestamp_micros("end_us").alias("window_end"),
-                         "tag", F.col("n").cast("bigint").alias("n"))
+    # Cluster by window end: the per-window ranking and totals that follow
+    # then need no further shuffle.  (Partial aggregation would not help
+    # here: neighbouring buckets of a tag sit in different partitions.)
+    clustered = ends.select(F.timestamp_micros("end_us").alias("window_end"), "tag", "c") \
+                    .repartition("window_end")
+    counts = clustered.groupBy("window_end", "tag").agg(F.sum("c").cast("bigint").alias("n"))
+    return counts.select((F.col("window_end") - F.expr(f"make_dt_interval(0, 0, 0, {length_us / 1e6})"))
+                         .alias("window_start"), "window_end", "tag", "n")
 
 
 def _rank_spec() -> Window:
@@ -110,13 +120,13 @@ def top_tags(counts: DataFrame, k: int = 10, with_total: bool = True) -> DataFra
     """The ``k`` most frequent tags per window, ranked by ``n`` desc then tag.
 
     Adds ``rnk`` (1-based) and, when asked, ``total``: the window's number of
-    distinct tags before the cut.
+    distinct tags before the cut.  Rank and total are one window pass over
+    rows already clustered by ``window_end``.
     """
-    ranked = (counts.withColumn("rnk", F.row_number().over(_rank_spec()))
-              .filter(F.col("rnk") <= k))
-    if not with_total:
-        return ranked
-    return ranked.join(window_totals(counts), "window_end")
+    ranked = counts.withColumn("rnk", F.row_number().over(_rank_spec()))
+    if with_total:
+        ranked = ranked.withColumn("total", F.count(F.lit(1)).over(Window.partitionBy("window_end")))
+    return ranked.filter(F.col("rnk") <= k)
 
 
 def sort_counts(counts: DataFrame) -> DataFrame:
@@ -135,7 +145,7 @@ def window_summary(tags: DataFrame, length: str | int = "60 seconds",
     counts = window_counts(tags, length, slide)
     per_tag = counts.groupBy("window_end").agg(F.count(F.lit(1)).alias("total"),
                                                F.sum("n").alias("occurrences"))
-    posts = window_counts(tags.select("ts", F.col("post_id").cast("string").alias("tag")),
+    posts = window_counts(tags.select("ts", F.col("post_id").cast("string").alias("tag")).distinct(),
                           length, slide)
     per_post = posts.groupBy("window_end").agg(F.count(F.lit(1)).alias("posts"))
     return per_tag.join(per_post, "window_end").select(

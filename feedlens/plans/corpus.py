@@ -38,7 +38,7 @@ def _dims(spark, data_dir):
 
 def _terms(spark, data_dir, docs: DataFrame, key: str = "path") -> DataFrame:
     stops, lemmas = _dims(spark, data_dir)
-    return text.normalized_terms(docs, stops, lemmas, key)
+    return text.normalized_terms(docs, stops, lemmas, key, "text" if "text" in docs.columns else key)
 
 
 # -- scans -------------------------------------------------------------------
@@ -251,13 +251,19 @@ def classify_windows(spark: SparkSession, data_dir: str, counts: DataFrame,
                      trained=None) -> DataFrame:
     """Score windows given their distinct tags ``(window_end, tag, ...)``.
 
-    Each window's document is its distinct tags; their terms are counted per
-    window, so no text is concatenated.
+    Each window's document is its distinct tags.  Every distinct tag is
+    normalised once (a few thousand strings, not one per window), and the
+    resulting ``(tag, term)`` pairs are joined back to the windows to count
+    terms per window; the pair table is broadcast only when its size is
+    checked to be small.
     """
-    tag_rows = counts.select("window_end", F.col("tag").alias("text"))
-    windows = counts.select("window_end").distinct()
+    pairs = counts.select("window_end", "tag")
+    tags = pairs.select("tag").distinct()
+    tag_terms = _terms(spark, data_dir, tags, key="tag").select("tag", "term")
+    window_terms = pairs.join(text.sized_broadcast(tag_terms), "tag").select("window_end", "term")
+    windows = pairs.select("window_end").distinct()
     model, idf, n = trained or train_model(spark, data_dir)
-    tf = nb.term_counts(_terms(spark, data_dir, tag_rows, "window_end"), "window_end")
+    tf = nb.term_counts(window_terms, "window_end")
     weights = nb.weigh(tf, idf, n)
     return nb.score_documents(spark, weights, windows, model, "window_end").select(
         "window_end", "label_id", "label")
