@@ -173,8 +173,7 @@ def test_graph_against_brute_force(spark, seed):
     lists, want = brute_mutual(adj)
     got = {(r.user_a, r.user_b): list(r.mutual) for r in graph.mutual_friends(df).collect()}
     assert got == want
-    tri = sum(1 for (a, b) in want for c in want.get((a, b), []) if False)
-    friends = {k for k in want}
+    friends = set(want)
     tri = sum(1 for (a, b) in friends for c in lists if b < c and (a, c) in friends and (b, c) in friends)
     row = graph.triangle_count(df).first()
     assert (row.users, row.friendships, row.triangles) == (len(lists), len(friends), tri)
