@@ -179,17 +179,25 @@ def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None
     """Fit on the training corpus, save the model, and return it reloaded.
 
     Returns ``(model, idf, n_docs)``; the model and IDF tables are written
-    under ``model_dir`` (a fresh shared folder by default).
+    under ``model_dir`` (a fresh shared folder by default).  The training
+    term counts feed several aggregates, so they are persisted while the
+    model is fitted and released once it is written.
     """
-    train, weights, n = _train_weights(spark, data_dir)
-    dictionary = nb.label_dictionary(train)
-    labels = nb.encode_labels(train, dictionary).select("path", "label_id")
-    model = nb.fit_naive_bayes(weights, labels, dictionary, n)
-    _, tf = _train_tf(spark, data_dir)
-    idf = nb.idf_table(tf, n)
-    model_dir = model_dir or fresh_dir(spark, "naive-bayes")
-    model.write.mode("overwrite").parquet(f"{model_dir}/model")
-    idf.withColumn("n_docs", F.lit(n)).write.mode("overwrite").parquet(f"{model_dir}/idf")
+    train = _train(spark, data_dir)
+    n = train.count()
+    tf = nb.term_counts(_terms(spark, data_dir, train)).persist()
+    try:
+        idf = nb.idf_table(tf, n)
+        weights = nb.weigh(tf, idf, n)
+        dictionary = nb.label_dictionary(train).persist()
+        labels = nb.encode_labels(train, dictionary).select("path", "label_id")
+        model = nb.fit_naive_bayes(weights, labels, dictionary, n)
+        model_dir = model_dir or fresh_dir(spark, "naive-bayes")
+        model.write.mode("overwrite").parquet(f"{model_dir}/model")
+        idf.withColumn("n_docs", F.lit(n)).write.mode("overwrite").parquet(f"{model_dir}/idf")
+    finally:
+        tf.unpersist()
+    dictionary.unpersist()
     return load_model(spark, model_dir)
 
 

@@ -59,3 +59,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where a result feeds several branches of a plan: it is computed
+    once, and a lost executor later recomputes only from the written files.
+    """
+    shared_root(df.sparkSession)
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        df.sparkSession.sparkContext.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)

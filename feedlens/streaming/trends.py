@@ -30,10 +30,14 @@ def stream_tag_counts(posts: DataFrame, length: str = "60 seconds", slide: str =
     """
     unique = posts.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["post_id"])
     tags = unique.select("ts", F.explode(hashtags(F.col("text"))).alias("tag"))
-    counts = tags.groupBy(F.window("ts", length, slide).alias("w"), "tag").agg(
-        F.count(F.lit(1)).alias("n"))
+    # Two chained stateful aggregations: tumbling slide-sized buckets first,
+    # then the sliding windows over the buckets' event time, so the sliding
+    # fan-out applies to compact bucket counts rather than to every tag.
+    buckets = tags.groupBy(F.window("ts", slide).alias("b"), "tag").agg(F.count(F.lit(1)).alias("c"))
+    counts = buckets.groupBy(F.window(F.window_time("b"), length, slide).alias("w"), "tag").agg(
+        F.sum("c").alias("n"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "tag", "n")
+                         "tag", F.col("n").cast("bigint").alias("n"))
 
 
 def counts_sink(table: str):
