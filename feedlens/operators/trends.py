@@ -138,18 +138,23 @@ def window_summary(tags: DataFrame, length: str | int = "60 seconds",
                    slide: str | int = "2 seconds") -> DataFrame:
     """Per window: distinct tags, tag occurrences and contributing posts.
 
-    The per-window distinct counts come from one aggregate over the
-    ``(window, tag)`` counts and one over ``(window, post)`` counts, each built
-    from slide buckets like :func:`window_counts`.
+    Distinct tags come from the ``(window, tag)`` counts.  A post falls in
+    exactly one slide bucket, so a window's occurrences and distinct posts
+    are plain sums of per-bucket figures fanned out over the covering
+    windows; no per-window distinct over post ids is needed.
     """
-    counts = window_counts(tags, length, slide)
-    per_tag = counts.groupBy("window_end").agg(F.count(F.lit(1)).alias("total"),
-                                               F.sum("n").alias("occurrences"))
-    posts = window_counts(tags.select("ts", F.col("post_id").cast("string").alias("tag")).distinct(),
-                          length, slide)
-    per_post = posts.groupBy("window_end").agg(F.count(F.lit(1)).alias("posts"))
-    return per_tag.join(per_post, "window_end").select(
-        "window_end", "total", F.col("occurrences").cast("bigint").alias("occurrences"), "posts")
+    length_us, slide_us = parse_duration(length), parse_duration(slide)
+    per_tag = window_counts(tags, length, slide).groupBy("window_end").agg(
+        F.count(F.lit(1)).alias("total"))
+    bucket = (F.floor(_micros(F.col("ts")) / slide_us) * slide_us).alias("b")
+    per_bucket = tags.groupBy(bucket).agg(F.count(F.lit(1)).alias("occ"),
+                                          F.count_distinct("post_id").alias("posts"))
+    per_window = (per_bucket.select(_covering_ends(F.col("b"), slide_us, length_us // slide_us),
+                                    "occ", "posts")
+                  .groupBy("end_us").agg(F.sum("occ").cast("bigint").alias("occurrences"),
+                                         F.sum("posts").cast("bigint").alias("posts"))
+                  .select(F.timestamp_micros("end_us").alias("window_end"), "occurrences", "posts"))
+    return per_tag.join(per_window, "window_end").select("window_end", "total", "occurrences", "posts")
 
 
 def _digest_lines(top: DataFrame, line: Column) -> DataFrame:
