@@ -83,3 +83,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir)
+
+
+def post_stream(spark: SparkSession, path: str, fmt: str = "parquet",
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Any folder of post files (Parquet or JSON lines) as a stream with the post schema."""
+    reader = spark.readStream.schema(POSTS).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path)
