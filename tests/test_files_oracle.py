@@ -12,16 +12,22 @@ PAIRS = [
     (snapshots.snapshot_upsert, snapshots.SNAPSHOT_UPSERT_SQL),
     (grids.grid_scan, grids.GRID_SCAN_SQL),
     (corpus.classify_trends, corpus.CLASSIFY_TRENDS_SQL),
-    (snapshots.window_counts_text_export,
-     "WITH c AS (" + trending.WINDOW_COUNTS_30S_SQL + ") SELECT window_end, tag, n FROM c"),
 ]
 
+TEXT_EXPORT_SQL = "WITH c AS (" + trending.WINDOW_COUNTS_30S_SQL + ") SELECT window_end, tag, n FROM c"
+
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 def test_matches_sql(spark, sf001, job, sql):
     assert assert_same(job(spark, sf001), sql, sf001) > 0
 
 
+def test_text_export_round_trip(spark, sf0001):
+    # one folder per window: the smallest tables keep the file count modest
+    got = snapshots.window_counts_text_export(spark, sf0001)
+    assert assert_same(got, TEXT_EXPORT_SQL, sf0001) > 0
+
+
 def test_sequence_export_round_trip(spark, sf001):
     back = snapshots.window_counts_sequence_export(spark, sf001)
     rows = back.orderBy("pos").collect()
