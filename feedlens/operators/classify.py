@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.text import sized_broadcast
+from feedlens.session import materialize
 
 FEATURE_WIDTH = 1 << 20
 SMOOTHING = 1.0
@@ -123,7 +124,8 @@ def score_documents(spark: SparkSession, weights: DataFrame, docs: DataFrame,
 
     ``weights`` holds ``(key, term, weight)``; ``docs`` every document key,
     so documents without terms are scored by their prior alone.  Ties go to
-    the lowest ``label_id``.
+    the lowest ``label_id``.  The weights feed two aggregates and are
+    checkpointed once.
     """
     classes = (model.filter(F.col("term").isNull())
                .select("label_id", "label", "prior", F.col("theta").alias("theta0")))
@@ -137,6 +139,7 @@ def score_documents(spark: SparkSession, weights: DataFrame, docs: DataFrame,
               .join(sized_broadcast(classes.select("label_id", "theta0"), MAX_CLASSES), "label_id")
               .select("label_id", "term", (F.col("theta") - F.col("theta0")).alias("dtheta"))
               .filter(F.col("dtheta") != 0))
+    weights = materialize(weights.select(key, "term", "weight"))
     per_class = (weights.join(sparse, "term")
                  .groupBy(key, "label_id").agg(F.sum(F.col("weight") * F.col("dtheta")).alias("d")))
     deltas = per_class.groupBy(key).agg(F.map_from_entries(

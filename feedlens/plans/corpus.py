@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import parent_name
 from feedlens.operators import classify as nb
 from feedlens.operators import text, trends
-from feedlens.session import fresh_dir
+from feedlens.session import fresh_dir, materialize
 from feedlens.sources import files
 from feedlens.sources.tables import read_table
 
@@ -262,9 +262,10 @@ def classify_windows(spark: SparkSession, data_dir: str, counts: DataFrame,
     normalised once (a few thousand strings, not one per window), and the
     resulting ``(tag, term)`` pairs are joined back to the windows to count
     terms per window; the pair table is broadcast only when its size is
-    checked to be small.
+    checked to be small.  The ``(window_end, tag)`` rows feed four branches,
+    so they are checkpointed once.
     """
-    pairs = counts.select("window_end", "tag")
+    pairs = materialize(counts.select("window_end", "tag"))
     tags = pairs.select("tag").distinct()
     tag_terms = _terms(spark, data_dir, tags, key="tag").select("tag", "term")
     window_terms = pairs.join(text.sized_broadcast(tag_terms), "tag").select("window_end", "term")

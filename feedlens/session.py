@@ -61,13 +61,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared folder and continue from it.
 
     Used where a result feeds several branches of a plan: it is computed
-    once, and a lost executor later recomputes only from the written files.
+    once (a reliable ``checkpoint()`` would compute it twice), and a lost
+    executor later recomputes only from the written files.
     """
-    shared_root(df.sparkSession)
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        df.sparkSession.sparkContext.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
