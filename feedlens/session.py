@@ -18,26 +18,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Session key remembering the folder made for a local session without one.
 LOCAL_KEY = "feedlens.local.shared.dir"
 
-# Settings a job of this library expects; callers building their own session
-# can pass them to ``SparkSession.builder.config``.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-}
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and the master is
+    Read from ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``.  When neither is set and the master is
     local, a new temporary folder is created and registered; on a cluster an
     unset value is an error, since a machine-local folder would not be seen
     by the executors.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.conf.get(LOCAL_KEY, None)
+    root = (spark.conf.get(CHECKPOINT_KEY, None) or spark.conf.get(LOCAL_KEY, None)
+            or spark.sparkContext.getCheckpointDir())
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -66,9 +57,12 @@ def materialize(df, name: str = "stage"):
 
     Used where a result feeds several branches of a plan: it is computed
     once (a reliable ``checkpoint()`` would compute it twice), and a lost
-    executor later recomputes only from the written files.
+    executor later recomputes only from the written files.  The table is
+    deleted when the application ends.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
     df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
