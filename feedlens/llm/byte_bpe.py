@@ -11,6 +11,7 @@ U+00FF for the automaton that finds the tokens in a piece.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 #: The split pattern that belongs to the vocabulary's ranks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO = 300_000
+MEMO = 250_000
 LONG_PIECE = 64
 
 
@@ -45,7 +46,7 @@ class Encoder:
         self.lengths = [len(t) for t in tokens]
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.found = ahocorasick.Automaton()
         for rank, token in enumerate(tokens):
@@ -120,17 +121,17 @@ class Encoder:
 
     def encode_part(self, part: str) -> bytes:
         """The ids of a part of a text that the split pattern can be applied to by itself."""
-        ids: list[int] = []
+        found = []
         for piece in self.split.findall(part):
             known = self.pieces.get(piece)
             if known is None:
-                known = self.encode_piece(piece.encode())
+                known = array("i", self.encode_piece(piece.encode())).tobytes()
                 if len(piece) <= LONG_PIECE:
                     if len(self.pieces) >= MEMO:
                         self.pieces.clear()
                     self.pieces[piece] = known
-            ids += known
-        return np.array(ids, np.int32).tobytes()
+            found.append(known)
+        return b"".join(found)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers.
