@@ -23,6 +23,11 @@ from feedlens.llm.calibration import calibrated, isotonic
 
 DECAY, WINDOW, NEAR = 0.7, 24, 0.45
 LANDMARKS, SHORTEST, LONGEST = 64, 4, 8
+LEAST_SHARE = 0.02  # of the toxic texts must have a landmark
+FAR_WORDS = 500_000
+
+#: Words that a worker has found to be far from all landmarks, by the landmarks.
+_far: dict[tuple[bytes, ...], set[bytes]] = {}
 
 
 def _masks(letters: np.ndarray) -> np.ndarray:
@@ -34,15 +39,15 @@ def _masks(letters: np.ndarray) -> np.ndarray:
 def kernel(letters: np.ndarray, landmark: bytes) -> np.ndarray:
     """Gap-weighted count of shared letter triples of each row of bytes (0: no letter) and a landmark."""
     match = letters[:, :, None] == np.frombuffer(landmark, np.uint8)
-    ends = match * (DECAY * DECAY)
+    ends = match * np.float32(DECAY * DECAY)
     for _ in range(2):  # from single letters to pairs, and on to triples
-        before = np.zeros((len(letters), ends.shape[1] + 1, ends.shape[2] + 1))
+        before = np.zeros((len(letters), ends.shape[1] + 1, ends.shape[2] + 1), np.float32)
         before[:, 1:, 1:] = ends
         for i in range(1, before.shape[1]):
-            before[:, i] += DECAY * before[:, i - 1]
+            before[:, i] += np.float32(DECAY) * before[:, i - 1]
         for j in range(1, before.shape[2]):
-            before[:, :, j] += DECAY * before[:, :, j - 1]
-        ends = match * (DECAY * DECAY) * before[:, :-1, :-1]
+            before[:, :, j] += np.float32(DECAY) * before[:, :, j - 1]
+        ends = match * np.float32(DECAY * DECAY) * before[:, :-1, :-1]
     return ends.sum((1, 2))
 
 
@@ -86,14 +91,20 @@ class ToxicityModel:
     def features(self, texts: list[bytes]) -> np.ndarray:
         """For each text the greatest kernel value of its words with each landmark, and a steep power of it."""
         found = np.zeros((len(texts), len(self.landmarks)))
+        key = tuple(self.landmarks)
+        if key not in _far:
+            _far.clear()
         for first in range(0, len(texts), 256):
             sets = [set(t.lower().split()) for t in texts[first:first + 256]]
-            words = set().union(*sets)
+            far = _far.get(key, set())
+            words = set().union(*sets) - far
             parts = {w: _windows(w) for w in words if len(w) > WINDOW}
             near = self.near_words([*(words - parts.keys()), *{p for x in parts.values() for p in x}]) if words else {}
             for word, pieces in parts.items():
                 if hits := [near[p] for p in pieces if p in near]:
                     near[word] = np.max(hits, axis=0)
+            far |= {w for w in words if w not in near and len(w) <= WINDOW}
+            _far[key] = far if len(far) < FAR_WORDS else set()
             names = set(near)
             for i, own in enumerate(sets, first):
                 if hits := names & own:
@@ -178,7 +189,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, id_co
         return ToxicityModel([])
     counts = (texts.mapInArrow(_starts, "start binary, label int").groupBy("start")
               .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-              .where((F.col("toxic") > 1) & (F.col("toxic") * clean > 20 * (F.col("clean") + 1) * toxic))
+              .where((F.col("toxic") > max(1, LEAST_SHARE * toxic)) & (F.col("toxic") * clean > 20 * (F.col("clean") + 1) * toxic))
               .orderBy(F.desc("toxic"), "clean", "start").limit(50 * LANDMARKS).collect())
     model = ToxicityModel(choose_landmarks([(bytes(r[0]), r[1], r[2]) for r in counts], toxic, clean))
     if not model.landmarks:
