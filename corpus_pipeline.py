@@ -17,7 +17,7 @@ from feedlens.llm import byte_bpe
 from feedlens.llm.near_dedup import near_duplicates
 from feedlens.llm.quality import fit_quality
 from feedlens.llm.queries import THRESHOLD
-from feedlens.llm.source_mix import mix_sources, training_order
+from feedlens.llm.source_mix import mix_sources, training_order, word_count
 from feedlens.llm.toxicity import fit_toxicity
 from feedlens.session import materialize, table_path
 
@@ -36,13 +36,14 @@ def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates, and one row of repeated ones."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti").dropDuplicates(["doc_id", "text"])
+    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights, in training order."""
-    return training_order(mix_sources(docs)).select(docs.columns)
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"), F.struct(*docs.columns).alias("row"))
+    return training_order(mix_sources(rows, size_col="words")).select("row.*")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from feedlens.llm.word_hashes import word_hashes
 from feedlens.session import materialize
 
 FEATURES, RIDGE, BINS = 128, 1e-3, 1000
+LEAST_SCALE = 0.05  # for statistics that hardly vary among the labelled texts
 CHUNK = 1 << 21
 KINDS = ("letter", "capital", "digit", "stop", "symbol", "line")
 
@@ -117,7 +118,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     moments = found.agg(F.count("*"), *[f(F.col("x")[i]) for f in (F.avg, F.stddev_pop) for i in width]).first()
     if not moments[0]:
         return QualityModel(np.zeros(len(width)), np.ones(len(width)), np.zeros(FEATURES + 1))
-    model = QualityModel(np.array(moments[1:len(width) + 1]), np.array(moments[len(width) + 1:]) + 1e-6,
+    model = QualityModel(np.array(moments[1:len(width) + 1]), np.maximum(moments[len(width) + 1:], LEAST_SCALE),
                          np.zeros(FEATURES + 1))
     size = FEATURES + 2
 
