@@ -27,7 +27,7 @@ def select_readings(readings: DataFrame, sensors=tuple(SHOWN_SENSORS)) -> DataFr
     chosen = usable(readings.filter(F.col("sensor").isin(*sensors)))
     return (chosen.select("reading_id", "device_id", "ts", "sensor",
                           F.get("values", 0).alias("value"))
-            .dropDuplicates(["reading_id"]))
+            .distinct())
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:

@@ -21,11 +21,10 @@ def parse_grid(lines: DataFrame, width: int = GRID_WIDTH) -> tuple[DataFrame, Da
     int.  Returns ``(rows, quarantine)``; rejects carry a reason.
     """
     body = F.regexp_replace("line", r"\r\z", "")
-    cells = lines.dropDuplicates(["path", "line_no"]).select(
+    cells = lines.select(
         "path", "line_no", F.split(body, ",").alias("cells"), (body == "").alias("blank"))
     cells = cells.filter(~F.col("blank"))
-    bad_cell = F.exists("cells", lambda c: ~(c.rlike(CELL) & (F.length(c) <= 10)
-                                             & (c.try_cast("bigint") <= 2147483647)))
+    bad_cell = F.exists("cells", lambda c: ~c.rlike(CELL) | c.try_cast("int").isNull())
     reason = (F.when(F.size("cells") != width, F.format_string("expected %d cells, found %d", F.lit(width),
                                                                   F.size("cells")))
               .when(bad_cell, F.lit("empty or non-numeric cell")))

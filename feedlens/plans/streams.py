@@ -147,14 +147,23 @@ def latest_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's latest step count and heart rate, kept current from the stream.
 
     The state store holds one row per device; update mode emits the devices
-    a batch changed, written per batch and merged by the same maximum.
+    a batch changed, and each batch merges them into the table keyed by device.
+    A batch reads the table's version before it and writes its own, so a batch
+    that is run again gives the same table.
     """
     work = fresh_dir(spark, "latest-readings")
-    updates = f"{work}/updates"
+    table = f"{work}/latest"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        runner.write_batch(batch, updates, batch_id)
+        rows = batch
+        if batch_id:
+            rows = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{table}/version={batch_id - 1}"))
+        ingest.latest_of(rows).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+        done.append(batch_id)
+
+    done: list[int] = []
 
     state = ingest.latest_state(stream_table(spark, data_dir, "readings"))
     runner.drain(lambda: runner.start(state, f"{work}/checkpoint", on_batch, "update", DRAIN))
-    return ingest.merge_latest(spark.read.parquet(updates).drop("batch_id"))
+    version = spark.read.schema(state.schema).parquet(*[f"{table}/version={i}" for i in done[-1:]])
+    return ingest.current_view(version)

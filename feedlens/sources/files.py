@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Cut points between count records: after ")\n" when "(digits,#" follows.
 RECORD_BREAK = r"(?<=\)\n)(?=\([0-9]+,#)"
 # One record: "(" count "," tag ")"; the tag runs to the last ")".
@@ -80,13 +81,14 @@ def parse_count_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = pieces.select("path", "run", "ms", F.col("seq").cast("int").alias("seq"), "piece",
                            F.regexp_extract(body, RECORD, 1).alias("digits"),
                            F.regexp_extract(body, RECORD, 2).alias("tag"),
-                           body.rlike(RECORD).alias("ok"))
+                           body.rlike(RECORD).alias("shaped"))
+    parsed = parsed.withColumn("ok", F.col("shaped") & F.col("digits").try_cast("bigint").isNotNull())
     good = parsed.filter("ok").select(
         "path", "run",
         F.timestamp_millis(F.col("ms").cast("bigint")).alias("window_end"),
-        "seq", "tag", F.col("digits").cast("bigint").alias("n"))
-    bad = parsed.filter(~F.col("ok")).select("path", "seq", "piece",
-                                             F.lit("not a (count,tag) record").alias("reason"))
+        "seq", "tag", F.col("digits").try_cast("bigint").alias("n"))
+    reason = F.when(F.col("shaped"), "count too large").otherwise("not a (count,tag) record")
+    bad = parsed.filter(~F.col("ok")).select("path", "seq", "piece", reason.alias("reason"))
     return good, bad
 
 
@@ -111,8 +113,18 @@ def write_count_snapshots(counts: DataFrame, root: str) -> None:
 
 
 def read_count_snapshots(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Read snapshot files under ``root`` and parse them."""
-    return parse_count_records(read_whole_files(spark, root))
+    """Read snapshot files under ``root`` and parse them.
+
+    A run has a folder for each window.  They are listed by as many tasks as
+    there are cores, since a task for every few folders costs more than the listing.
+    """
+    before = spark.conf.get(LISTING_KEY)
+    spark.conf.set(LISTING_KEY, str(spark.sparkContext.defaultParallelism))
+    try:
+        files = read_whole_files(spark, root)
+    finally:
+        spark.conf.set(LISTING_KEY, before)
+    return parse_count_records(files)
 
 
 def save_sequence_file(pairs: DataFrame, path: str) -> None:

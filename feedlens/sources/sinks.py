@@ -24,6 +24,6 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
                      partition_by: Sequence[str] = (), drop: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` and return the written table (without helper columns)."""
     write_table(df, path, partition_by)
-    out = spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
     cols = [c for c in df.columns if c not in set(drop)]
     return out.select(*cols)

@@ -65,24 +65,28 @@ SCHEMAS = {
 }
 
 
+# Part files taken into one micro-batch of a table's stream.
+FILES_PER_BATCH = 64
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Open a table's Parquet files as a stream source with its schema.
 
-    The folder is watched for files named like the table (``<name>*.parquet``
-    at the top level), so new part files dropped beside the first one arrive
-    as later micro-batches.
+    The table is one file or a folder of part files; the pattern matches it
+    either way.  Files are taken in the order of their modification times, at
+    most ``max_files_per_trigger`` in a micro-batch, so a backlog is worked off
+    in several batches with bounded state.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{table_path(data_dir, name).removesuffix('t')}[t]")
 
 
 def post_stream(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -89,11 +89,15 @@ def latest_state(readings: DataFrame) -> DataFrame:
     return chosen.groupBy("device_id").agg(*aggs)
 
 
-def merge_latest(updates: DataFrame) -> DataFrame:
-    """Merge update rows of :func:`latest_state` into the current view."""
-    merged = updates.groupBy("device_id").agg(F.max("steps").alias("steps"),
-                                              F.max("heart_rate").alias("heart_rate"))
-    return merged.select("device_id", F.col("steps.value").alias("steps"),
+def latest_of(rows: DataFrame) -> DataFrame:
+    """One row per device from several rows of :func:`latest_state`."""
+    return rows.groupBy("device_id").agg(F.max("steps").alias("steps"),
+                                         F.max("heart_rate").alias("heart_rate"))
+
+
+def current_view(latest: DataFrame) -> DataFrame:
+    """The values and times of the rows of :func:`latest_state` as plain columns."""
+    return latest.select("device_id", F.col("steps.value").alias("steps"),
                          F.col("steps.ts").alias("steps_ts"),
                          F.col("heart_rate.value").alias("heart_rate"),
                          F.col("heart_rate.ts").alias("heart_rate_ts"))

@@ -81,8 +81,3 @@ def mark_end_of_input(spark: SparkSession, marker_dir: str) -> None:
     """Drop the end-of-input marker post into the marker folder."""
     row = [(MARKER_POST_ID, MARKER_POST_ID, MARKER_TS, None, "#")]
     spark.createDataFrame(row, POSTS).write.mode("append").parquet(marker_dir)
-
-
-def not_marker(df: DataFrame) -> DataFrame:
-    """Rows other than the end-of-input marker."""
-    return df.filter(F.col("post_id") != MARKER_POST_ID)

@@ -67,13 +67,13 @@ def digest_sink(digest_table: str, k: int = 10):
     return on_batch
 
 
-def snapshot_sink(snapshot_table: str, k: int = 10, report_windows: int = 20):
+def snapshot_sink(snapshot_table: str, k: int = 10):
     """Save each closed window's full sorted counts and print its top ``k``.
 
     Snapshots are rows keyed by ``window_end``, clustered by window and
     rank inside each batch folder and partitioned by UTC day (a folder per
-    window would mean tens of thousands of tiny files per day).  The printed
-    report covers at most ``report_windows`` windows per batch.
+    window would mean tens of thousands of tiny files per day).  The report
+    of every closed window is printed, fetched one partition at a time.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -83,8 +83,8 @@ def snapshot_sink(snapshot_table: str, k: int = 10, report_windows: int = 20):
                   .sortWithinPartitions("window_end", "pos"))
         write_batch(ranked, snapshot_table, batch_id, ("day",))
         report = (trends.digest_report(trends.top_tags(batch, k), 30)
-                  .orderBy("window_end").limit(report_windows).collect())
-        for row in report:
+                  .orderBy("window_end"))
+        for row in report.toLocalIterator():
             print(f"[{row.window_end}] {row.message}")
         batch.unpersist()
     return on_batch
@@ -100,6 +100,7 @@ def classify_sink(prediction_table: str, classify):
 def preview_sink(preview_table: str, n: int = 10):
     """Keep the first ``n`` posts of every micro-batch, as a console preview would."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        first = batch.limit(n).withColumn("batch", F.lit(batch_id))
-        write_batch(first, preview_table, batch_id)
+        arrived = batch.withColumn("arrival", F.monotonically_increasing_id())
+        first = arrived.orderBy("arrival").limit(n).drop("arrival")
+        write_batch(first.withColumn("batch", F.lit(batch_id)), preview_table, batch_id)
     return on_batch
