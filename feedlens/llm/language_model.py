@@ -165,7 +165,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     texts = lambda t: t.select(F.col(text_col).cast("binary").alias("text"))
     counts = materialize(texts(training).mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = [(bytes(r[0]), r[1]) for r in counts.orderBy(F.desc("n"), "word").limit(LISTED).collect()]
+    # The most frequent words, found by levels of frequency so that only they reach the driver.
+    level, room, least = F.floor(F.log(F.col("n")) * 50), LISTED, float("inf")
+    for height, size in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        if size > room:
+            break
+        room, least = room - size, height
+    top = sorted(((bytes(r[0]), r[1]) for r in counts.where(level >= least).collect()), key=lambda r: (-r[1], r[0]))
     if not total:
         top = [(END, 0)]
     own = [w for w, _ in top if w != END][:OUTPUTS - SHARED - 1]
