@@ -10,9 +10,11 @@ de-duplication for a maximum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import utc_day
+
 # Sensors the wearable screen shows, with the output column each feeds.
 SHOWN_SENSORS = {"step_counter": "steps", "heart_rate": "heart_rate"}
 
@@ -51,3 +53,31 @@ def latest_by_sensor(readings: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("reading_id", "ts", "values"), F.struct("ts", "reading_id"))
     return (usable(readings).groupBy("device_id", "sensor").agg(latest.alias("r"))
             .select("device_id", "sensor", "r.reading_id", "r.ts", "r.values"))
+
+
+def daily_steps(readings: DataFrame) -> DataFrame:
+    """Steps per device and UTC day from step counters, whose running totals restart at 0.
+
+    A reading adds its rise over the device's reading before it, or its whole
+    value after a restart; the device's first adds nothing.  Readings are compared
+    within a day, and only the first and last value of each day across days, so
+    no task has to order all readings of a busy device.
+    """
+    value = F.get("values", 0)
+    totals = (readings.filter((F.col("sensor") == "step_counter") & (value >= 0) & (value < float("inf")))
+              .select("reading_id", "device_id", "ts", value.alias("value")).distinct()
+              .withColumn("day", utc_day(F.col("ts"))))
+    order = F.struct("ts", "reading_id")
+
+    def added(now: str, before: str):
+        rise = F.when(F.col(now) < F.col(before), F.col(now)).otherwise(F.col(now) - F.col(before))
+        return F.coalesce(rise, F.lit(0.0))
+
+    within = Window.partitionBy("device_id", "day").orderBy("ts", "reading_id")
+    days = (totals.withColumn("before", F.lag("value").over(within))
+            .withColumn("added", F.when(F.col("before").isNotNull(), added("value", "before")).otherwise(0.0))
+            .groupBy("device_id", "day")
+            .agg(F.sum("added").alias("inside"), F.min_by("value", order).alias("first"), F.max_by("value", order).alias("last")))
+    days = days.withColumn("carried", F.lag("last").over(Window.partitionBy("device_id").orderBy("day")))
+    overnight = F.when(F.col("carried").isNotNull(), added("first", "carried")).otherwise(0.0)
+    return days.select("device_id", "day", (F.col("inside") + overnight).alias("steps"))

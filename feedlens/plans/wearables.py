@@ -23,6 +23,11 @@ def latest_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_by_sensor(read_table(spark, data_dir, "readings"))
 
 
+def daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps walked per device and UTC day."""
+    return ops.daily_steps(read_table(spark, data_dir, "readings"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the same results.
 
@@ -47,3 +52,11 @@ WITH r AS (SELECT DISTINCT reading_id, device_id, ts, sensor, "values" FROM read
 k AS (SELECT *, row_number() OVER (PARTITION BY device_id, sensor ORDER BY ts DESC, reading_id DESC) AS k
       FROM r)
 SELECT device_id, sensor, reading_id, ts, "values" FROM k WHERE k = 1"""
+
+DAILY_STEPS_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, device_id, ts, "values"[1] AS v FROM readings
+           WHERE sensor = 'step_counter' AND isfinite("values"[1]) AND "values"[1] >= 0),
+d AS (SELECT *, lag(v) OVER (PARTITION BY device_id ORDER BY ts, reading_id) AS p FROM r)
+SELECT device_id, ts::DATE AS day,
+       sum(CASE WHEN p IS NULL THEN 0 WHEN v < p THEN v ELSE v - p END)::DOUBLE AS steps
+FROM d GROUP BY ALL"""

@@ -11,6 +11,7 @@ PAIRS = [
     ("select_readings", wearables.SELECT_READINGS_SQL),
     ("latest_readings", wearables.LATEST_READINGS_SQL),
     ("latest_by_sensor", wearables.LATEST_BY_SENSOR_SQL),
+    ("daily_steps", wearables.DAILY_STEPS_SQL),
 ]
 
 
