@@ -14,22 +14,20 @@ that of a hashed model.  Fitting is a handful of grouped sums; the model is a
 table ``(label_id, label, term, prior, theta)`` with one extra row per class
 whose null term carries θ of a term the class never saw.
 
-Scoring never builds a dense ``C × V`` matrix and never pairs every document
-with every class by a join: only the sparse part of θ (terms a class has
-seen) is joined to the document terms, and the per-class constants are a
-small literal array (one entry per class) combined inside each document's
-row.
+Scoring turns the terms that any class has seen into one row each, with θ of
+every class as columns, so a document's scores for all classes come from one
+join and one grouped sum.  A term no class has seen takes the class's θ of absent
+terms.  Classes are columns, so their number is expected to stay in the hundreds.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.text import sized_broadcast
-from feedlens.session import materialize
 
 FEATURE_WIDTH = 1 << 20
 SMOOTHING = 1.0
@@ -88,11 +86,13 @@ def l2_normalize(weights: DataFrame, key: str = "path") -> DataFrame:
 
 def fit_naive_bayes(weights: DataFrame, labels: DataFrame, dictionary: DataFrame,
                     n_docs: int, vocab_size: int = FEATURE_WIDTH,
-                    smoothing: float = SMOOTHING) -> DataFrame:
+                    smoothing: float = SMOOTHING, dense: bool = True) -> DataFrame:
     """Fit the model table from ``weights (path, term, weight)``.
 
     ``labels`` maps ``path`` to ``label_id``; ``dictionary`` holds every
-    class with its document count (documents without terms included).
+    class with its document count (documents without terms included).  Unless
+    ``dense``, a class has rows only for the terms it has seen, which is all
+    that scoring needs.
     """
     classes = dictionary.select("label_id", "label", "n_docs")
     n_classes = classes.count()
@@ -104,11 +104,13 @@ def fit_naive_bayes(weights: DataFrame, labels: DataFrame, dictionary: DataFrame
                          F.log((F.col("n_docs") + smoothing) /
                                F.lit(n_docs + n_classes * smoothing)).alias("prior"),
                          (F.coalesce("mass", F.lit(0.0)) + vocab_size * smoothing).alias("denom")))
-    ids = [r.label_id for r in classes.select("label_id").collect()]
-    vocab = weights.select("term").distinct()
-    grid = vocab.select("term", F.explode(F.array(*[F.lit(i) for i in ids])).alias("label_id"))
-    per_class_b = sized_broadcast(per_class, MAX_CLASSES)
-    rows = (grid.join(s, ["label_id", "term"], "left").join(per_class_b, "label_id")
+    seen = s
+    if dense:
+        ids = [r.label_id for r in classes.select("label_id").collect()]
+        vocab = weights.select("term").distinct()
+        grid = vocab.select("term", F.explode(F.array(*[F.lit(i) for i in ids])).alias("label_id"))
+        seen = grid.join(s, ["label_id", "term"], "left")
+    rows = (seen.join(sized_broadcast(per_class, MAX_CLASSES), "label_id")
             .select("label_id", "label", "term", "prior",
                     F.log((F.coalesce("s", F.lit(0.0)) + smoothing) / F.col("denom")).alias("theta")))
     absent = per_class.select("label_id", "label", F.lit(None).cast("string").alias("term"), "prior",
@@ -116,39 +118,39 @@ def fit_naive_bayes(weights: DataFrame, labels: DataFrame, dictionary: DataFrame
     return rows.unionByName(absent)
 
 
-def score_documents(spark: SparkSession, weights: DataFrame, docs: DataFrame,
-                    model: DataFrame, key: str = "path") -> DataFrame:
+def class_constants(model: DataFrame) -> list[Row]:
+    """Each class's ``label_id, label, prior`` and ``theta`` of absent terms, by id."""
+    return (model.filter(F.col("term").isNull()).select("label_id", "label", "prior", "theta")
+            .orderBy("label_id").collect())
+
+
+def class_sums(weights: DataFrame, model: DataFrame, classes: list[Row], key: str = "path") -> DataFrame:
+    """``key, s0, s1, ...``: for each class of ``classes`` the sum of ``weight · θ``."""
+    thetas = (model.filter(F.col("term").isNotNull()).groupBy("term")
+              .agg(*[F.max(F.when(F.col("label_id") == c.label_id, F.col("theta"))).alias(f"t{i}")
+                     for i, c in enumerate(classes)]))
+    return (weights.join(thetas, "term", "left").groupBy(key)
+            .agg(*[F.sum(F.col("weight") * F.coalesce(f"t{i}", F.lit(c.theta))).alias(f"s{i}")
+                   for i, c in enumerate(classes)]))
+
+
+def best_class(sums: DataFrame, classes: list[Row], key: str = "path") -> DataFrame:
+    """``key, label_id, label, score`` from :func:`class_sums`; ties go to the lowest id.
+
+    Null sums (no terms) leave the prior alone.
+    """
+    scores = [F.struct((F.lit(c.prior) + F.coalesce(f"s{i}", F.lit(0.0))).alias("score"),
+                       F.lit(-c.label_id).alias("neg_id"), F.lit(c.label_id).alias("label_id"),
+                       F.lit(c.label).alias("label")) for i, c in enumerate(classes)]
+    best = sums.select(key, F.array_max(F.array(*scores)).alias("b"))
+    return best.select(key, "b.label_id", "b.label", "b.score")
+
+
+def score_documents(weights: DataFrame, docs: DataFrame, model: DataFrame, key: str = "path") -> DataFrame:
     """Best class per document: ``key, label_id, label, score``.
 
     ``weights`` holds ``(key, term, weight)``; ``docs`` every document key,
-    so documents without terms are scored by their prior alone.  Ties go to
-    the lowest ``label_id``.  The weights feed two aggregates and are
-    checkpointed once.
+    so documents without terms are scored by their prior alone.
     """
-    classes = (model.filter(F.col("term").isNull())
-               .select("label_id", "label", "prior", F.col("theta").alias("theta0")))
-    rows = classes.orderBy("label_id").collect()
-    consts = F.array(*[F.struct(F.lit(r.label_id).alias("label_id"), F.lit(r.label).alias("label"),
-                                F.lit(r.prior).alias("prior"), F.lit(r.theta0).alias("theta0"))
-                       for r in rows])
-    sparse = (model.filter(F.col("term").isNotNull())
-              .join(sized_broadcast(classes.select("label_id", "theta0"), MAX_CLASSES), "label_id")
-              .select("label_id", "term", (F.col("theta") - F.col("theta0")).alias("dtheta"))
-              .filter(F.col("dtheta") != 0))
-    weights = materialize(weights.select(key, "term", "weight"))
-    per_class = (weights.join(sparse, "term")
-                 .groupBy(key, "label_id").agg(F.sum(F.col("weight") * F.col("dtheta")).alias("d")))
-    deltas = per_class.groupBy(key).agg(F.map_from_entries(
-        F.collect_list(F.struct("label_id", "d"))).alias("deltas"))
-    totals = weights.groupBy(key).agg(F.sum("weight").alias("w"))
-    per_doc = (docs.select(key).join(totals, key, "left").join(deltas, key, "left")
-               .select(key, F.coalesce("w", F.lit(0.0)).alias("w"), "deltas"))
-
-    def class_score(c):
-        delta = F.coalesce(F.try_element_at(F.col("deltas"), c["label_id"]), F.lit(0.0))
-        total = c["prior"] + F.col("w") * c["theta0"] + delta
-        return F.struct(total.alias("score"), (-c["label_id"]).alias("neg_id"),
-                        c["label_id"].alias("label_id"), c["label"].alias("label"))
-
-    best = per_doc.select(key, F.array_max(F.transform(consts, class_score)).alias("b"))
-    return best.select(key, "b.label_id", "b.label", "b.score")
+    classes = class_constants(model)
+    return best_class(docs.select(key).join(class_sums(weights, model, classes, key), key, "left"), classes, key)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import parent_name
+from feedlens.functions.columns import hashtags, parent_name
 from feedlens.operators import classify as nb
 from feedlens.operators import text, trends
 from feedlens.session import fresh_dir, materialize
@@ -175,11 +175,12 @@ def tfidf_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- model -------------------------------------------------------------------
 
-def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None):
+def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, dense: bool = False):
     """Fit on the training corpus, save the model, and return it reloaded.
 
     Returns ``(model, idf, n_docs)``; the model and IDF tables are written
-    under ``model_dir`` (a fresh shared folder by default).  The training
+    under ``model_dir`` (a fresh shared folder by default).  A ``dense`` model
+    has a row for every pair of class and term.  The training
     term counts feed several aggregates, so they are persisted while the
     model is fitted and released once it is written.
     """
@@ -191,10 +192,11 @@ def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None
         weights = nb.weigh(tf, idf, n)
         dictionary = nb.label_dictionary(train).persist()
         labels = nb.encode_labels(train, dictionary).select("path", "label_id")
-        model = nb.fit_naive_bayes(weights, labels, dictionary, n)
+        model = nb.fit_naive_bayes(weights, labels, dictionary, n, dense=dense)
         model_dir = model_dir or fresh_dir(spark, "naive-bayes")
         model.write.mode("overwrite").parquet(f"{model_dir}/model")
-        idf.withColumn("n_docs", F.lit(n)).write.mode("overwrite").parquet(f"{model_dir}/idf")
+        idf.write.mode("overwrite").parquet(f"{model_dir}/idf")
+        spark.range(1).select(F.lit(n).alias("n_docs")).write.mode("overwrite").parquet(f"{model_dir}/size")
     finally:
         tf.unpersist()
     dictionary.unpersist()
@@ -205,14 +207,12 @@ def load_model(spark: SparkSession, model_dir: str):
     """Reload ``(model, idf, n_docs)`` written by :func:`train_model`."""
     model = spark.read.parquet(f"{model_dir}/model")
     idf = spark.read.parquet(f"{model_dir}/idf")
-    first = idf.select("n_docs").limit(1).collect()
-    n = first[0].n_docs if first else 0
-    return model, idf.drop("n_docs"), n
+    return model, idf, spark.read.parquet(f"{model_dir}/size").first().n_docs
 
 
 def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted model as a table of priors and per-term log likelihoods."""
-    model, _, _ = train_model(spark, data_dir)
+    model, _, _ = train_model(spark, data_dir, dense=True)
     return model.select("label_id", "label", "term", "prior", "theta")
 
 
@@ -226,7 +226,7 @@ def score_texts(spark: SparkSession, data_dir: str, docs: DataFrame, key: str,
         weights = nb.weigh(tf, nb.idf_table(tf, m, key), m)
     else:
         weights = nb.weigh(tf, idf, n)
-    return nb.score_documents(spark, weights, docs, model, key)
+    return nb.score_documents(weights, docs, model, key)
 
 
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,30 +251,30 @@ def classify_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class of every 30 s hashtag window (its distinct tags as one document)."""
     posts = read_table(spark, data_dir, "posts")
     counts = trends.window_counts(trends.tag_occurrences(posts), "30 seconds", "2 seconds")
-    return classify_windows(spark, data_dir, counts)
+    tags = posts.select(F.explode(hashtags(F.col("text"))).alias("tag")).distinct()
+    return classify_windows(spark, data_dir, counts, tags)
 
 
-def classify_windows(spark: SparkSession, data_dir: str, counts: DataFrame,
+def classify_windows(spark: SparkSession, data_dir: str, counts: DataFrame, tags: DataFrame | None = None,
                      trained=None) -> DataFrame:
     """Score windows given their distinct tags ``(window_end, tag, ...)``.
 
-    Each window's document is its distinct tags.  Every distinct tag is
-    normalised once (a few thousand strings, not one per window), and the
-    resulting ``(tag, term)`` pairs are joined back to the windows to count
-    terms per window; the pair table is broadcast only when its size is
-    checked to be small.  The ``(window_end, tag)`` rows feed four branches,
-    so they are checkpointed once.
+    Each window's document is its distinct tags.  A score is a sum over terms, so
+    every distinct tag is normalised and scored once per class, and a window only
+    adds up its tags' scores.  ``tags`` holds the distinct tags; where it is not
+    given they are taken from ``counts``, which is then written once, as two
+    branches read it.
     """
-    pairs = materialize(counts.select("window_end", "tag"))
-    tags = pairs.select("tag").distinct()
-    tag_terms = _terms(spark, data_dir, tags, key="tag").select("tag", "term")
-    window_terms = pairs.join(text.sized_broadcast(tag_terms), "tag").select("window_end", "term")
-    windows = pairs.select("window_end").distinct()
+    if tags is None:
+        counts = materialize(counts.select("window_end", "tag"), "windows")
+        tags = counts.select("tag").distinct()
     model, idf, n = trained or train_model(spark, data_dir)
-    tf = nb.term_counts(window_terms, "window_end")
-    weights = nb.weigh(tf, idf, n)
-    return nb.score_documents(spark, weights, windows, model, "window_end").select(
-        "window_end", "label_id", "label")
+    classes = nb.class_constants(model)
+    tf = nb.term_counts(_terms(spark, data_dir, tags, key="tag"), "tag")
+    scores = materialize(nb.class_sums(nb.weigh(tf, idf, n), model, classes, "tag"), "tag-scores")
+    sums = (counts.select("window_end", "tag").join(text.sized_broadcast(scores), "tag", "left")
+            .groupBy("window_end").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(len(classes))]))
+    return nb.best_class(sums, classes, "window_end").select("window_end", "label_id", "label")
 
 
 def _written(spark, df: DataFrame, name: str) -> DataFrame:

@@ -15,34 +15,37 @@ from feedlens.sources import files
 from feedlens.sources.tables import read_table
 
 
-def _parsed(spark: SparkSession, data_dir: str, quarantine: str | None = None):
-    snaps = text.visible_files(read_table(spark, data_dir, "count_files"))
+def _parsed(spark: SparkSession, snaps: DataFrame) -> DataFrame:
+    """The records of snapshot files; rejects are written to a quarantine table."""
     good, bad = files.parse_count_records(snaps)
-    if quarantine:
-        bad.write.mode("overwrite").parquet(quarantine)
+    bad.write.parquet(fresh_dir(spark, "count-quarantine"))
     return good
 
 
+def _snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.visible_files(read_table(spark, data_dir, "count_files"))
+
+
 def count_files_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ``(path, run, window_end, seq, tag, n)`` records; rejects are quarantined."""
-    return _parsed(spark, data_dir, fresh_dir(spark, "count-quarantine"))
+    return _parsed(spark, _snapshot_files(spark, data_dir))
 
 
-def merge_snapshots(records: DataFrame) -> DataFrame:
+def merge_snapshots(records: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per window end, keep the snapshot of the greatest run and sum its counts.
 
-    The winning run is found with one aggregate per window end; records of
-    other runs for that window are discarded whole.
+    ``snapshots`` lists every ``(run, window_end)`` that has files.  The winner is
+    chosen from it, so a snapshot without a valid record still replaces older ones.
     """
-    winners = records.groupBy("window_end").agg(F.max("run").alias("run"))
+    winners = snapshots.groupBy("window_end").agg(F.max("run").alias("run"))
     return (records.join(winners, ["window_end", "run"])
             .groupBy("window_end", "tag").agg(F.sum("n").cast("bigint").alias("n"),
                                               F.first("run").alias("run")))
 
 
-def upsert_snapshots(spark: SparkSession, incoming: DataFrame, table: str | None,
+def upsert_snapshots(spark: SparkSession, incoming: DataFrame, snapshots: DataFrame, table: str | None,
                      out: str) -> str:
-    """Merge parsed ``incoming`` records into the count table at ``table``.
+    """Merge parsed ``incoming`` records of ``snapshots`` into the count table at ``table``.
 
     Each window end is replaced whole: the side holding the greatest run
     wins, and on an equal run the incoming snapshot replaces the stored one,
@@ -50,23 +53,24 @@ def upsert_snapshots(spark: SparkSession, incoming: DataFrame, table: str | None
     written to ``out`` (the table is versioned by folder) and its path
     returned.
     """
-    fresh = merge_snapshots(incoming).withColumn("side", F.lit(1))
+    merged = merge_snapshots(incoming, snapshots)
     if table:
-        stored = spark.read.parquet(table).select("window_end", "tag", "n", "run",
-                                                 F.lit(0).alias("side"))
-        both = fresh.unionByName(stored)
-        winner = both.groupBy("window_end").agg(F.max(F.struct("run", "side")).alias("w"))
-        fresh = (both.join(winner, "window_end")
-                 .filter((F.col("run") == F.col("w.run")) & (F.col("side") == F.col("w.side"))))
-    fresh.select("window_end", "tag", "n", "run").write.mode("overwrite").parquet(out)
+        stored = spark.read.parquet(table)
+        newest = snapshots.groupBy("window_end").agg(F.max("run").alias("newest"))
+        held = stored.groupBy("window_end").agg(F.max("run").alias("held"))
+        kept = stored.join(newest, "window_end", "left").filter("newest is null or newest < run").drop("newest")
+        merged = (merged.join(held, "window_end", "left").filter("held is null or held <= run").drop("held")
+                  .unionByName(kept))
+    merged.select("window_end", "tag", "n", "run").write.mode("overwrite").parquet(out)
     return out
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every saved snapshot into one count table, then merge again (idempotent)."""
-    records = _parsed(spark, data_dir)
-    v1 = upsert_snapshots(spark, records, None, fresh_dir(spark, "counts-v1"))
-    v2 = upsert_snapshots(spark, records, v1, fresh_dir(spark, "counts-v2"))
+    snaps = _snapshot_files(spark, data_dir)
+    records, listed = _parsed(spark, snaps), files.snapshot_keys(snaps)
+    v1 = upsert_snapshots(spark, records, listed, None, fresh_dir(spark, "counts-v1"))
+    v2 = upsert_snapshots(spark, records, listed, v1, fresh_dir(spark, "counts-v2"))
     return spark.read.parquet(v2).select("window_end", "tag", "n", "run")
 
 
@@ -129,6 +133,7 @@ COUNT_FILES_PARSE_SQL = "WITH " + _RECORDS_CTE + """
 SELECT path, run, to_timestamp(ms // 1000) + to_milliseconds(ms % 1000) AS window_end, seq, tag, n FROM rec"""
 
 SNAPSHOT_UPSERT_SQL = "WITH " + _RECORDS_CTE + """,
-win AS (SELECT ms, max(run) AS run FROM rec GROUP BY ms)
+win AS (SELECT regexp_extract(path, '(?:^|/)tags[-=]([0-9]+)(?:/|$)', 1)::BIGINT AS ms,
+               max(regexp_extract(path, '(?:^|/)(run-[^/]*)', 1)) AS run FROM f GROUP BY 1)
 SELECT to_timestamp(ms // 1000) + to_milliseconds(ms % 1000) AS window_end, tag, sum(n) AS n, run
 FROM rec JOIN win USING (ms, run) GROUP BY ALL"""

@@ -104,7 +104,7 @@ def classify_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = corpus.train_model(spark, data_dir)
 
     def classify(batch: DataFrame) -> DataFrame:
-        return corpus.classify_windows(spark, data_dir, batch, trained)
+        return corpus.classify_windows(spark, data_dir, batch, trained=trained)
 
     work = run_window_job(spark, data_dir, "classify-stream", "30 seconds",
                           lambda w: st.classify_sink(f"{w}/predictions", classify))

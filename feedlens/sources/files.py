@@ -92,6 +92,13 @@ def parse_count_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def snapshot_keys(files: DataFrame) -> DataFrame:
+    """The distinct ``run, window_end`` of snapshot files."""
+    ms = F.regexp_extract("path", WINDOW_SEGMENT, 1).cast("bigint")
+    return files.select(F.regexp_extract("path", RUN_SEGMENT, 1).alias("run"),
+                        F.timestamp_millis(ms).alias("window_end")).distinct()
+
+
 def count_record_lines(counts: DataFrame) -> DataFrame:
     """``(n, tag)`` rows as record text ``(<n>,<tag>)``."""
     return counts.withColumn("record", F.format_string("(%d,%s)", F.col("n"), F.col("tag")))

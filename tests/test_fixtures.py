@@ -200,7 +200,7 @@ def test_naive_bayes_scores(spark):
                                    ("t4", "goal zebra")], "path string, text string")
     s_terms = text.token_table(score).withColumnRenamed("token", "term")
     s_w = nb.weigh(nb.term_counts(s_terms), idf, 3)
-    got = {r.path: (r.label_id, r.score) for r in nb.score_documents(spark, s_w, score, model).collect()}
+    got = {r.path: (r.label_id, r.score) for r in nb.score_documents(s_w, score, model).collect()}
     assert got["t1"][0] == 0 and got["t1"][1] == pytest.approx(-1.574565, abs=1e-6)
     assert got["t2"][0] == 1 and got["t2"][1] == pytest.approx(-1.943305, abs=1e-6)
     assert got["t3"][0] == 0 and got["t3"][1] == pytest.approx(-0.510826, abs=1e-6)
