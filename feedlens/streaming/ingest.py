@@ -2,9 +2,9 @@
 
 Ingestion keeps no per-key state in the stream: the target table itself is
 the record of what was ingested.  Each micro-batch is de-duplicated, anti-
-joined with the table's rows of the same days (partition pruning keeps that
-read to the days the batch touches, and copies share their day because they
-are identical rows), and written into ``day=<d>/batch_id=<n>`` partitions
+joined with the table's rows of the same span of time (copies are identical
+rows, so they share their time; days are pruned as partitions, and the rest by
+the statistics of the Parquet files), and written into ``day=<d>/batch_id=<n>`` partitions
 with dynamic overwrite.  A retried batch replaces only its own partitions,
 and its earlier attempt is excluded from the anti join, so restarts neither
 lose nor repeat rows.
@@ -57,9 +57,11 @@ def dedup_sink(spark: SparkSession, table: str, schema: T.StructType, key: str,
         else:
             batch_ok = batch
         rows = batch_ok.dropDuplicates([key]).withColumn("day", utc_day(F.col("ts")))
-        days = [r.day for r in rows.select("day").distinct().collect()]
+        first, last = rows.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+        start, end = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last))
         stored = (spark.read.schema(_table_schema(schema)).parquet(table)
-                  .filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+                  .filter(F.col("ts").between(start, end) & F.col("day").between(utc_day(start), utc_day(end))
+                          & (F.col("batch_id") != batch_id))
                   .select("day", key))
         new = rows.join(stored, ["day", key], "left_anti").withColumn("batch_id", F.lit(batch_id))
         (new.select(*cols, "day", "batch_id").write.mode("overwrite")

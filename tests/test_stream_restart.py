@@ -31,16 +31,16 @@ def split_posts(src_dir: str, dst_dir: str) -> list[str]:
 
 def test_restart_resumes_without_repeats(spark, sf0001, tmp_path):
     staged = tmp_path / "staged"
-    live = tmp_path / "live"
+    live = tmp_path / "live" / "posts.parquet"  # a table stored as a folder of part files
     staged.mkdir()
-    live.mkdir()
+    live.mkdir(parents=True)
     parts = split_posts(sf0001, str(staged))
     work = fresh_dir(spark, "restart-test")
     marker, checkpoint, out = f"{work}/marker", f"{work}/checkpoint", f"{work}/counts"
     runner.prepare_marker_dir(spark, marker)
 
     def build():
-        posts = runner.with_end_marker(spark, stream_table(spark, str(live), "posts", 1), marker)
+        posts = runner.with_end_marker(spark, stream_table(spark, str(live.parent), "posts", 1), marker)
         counts = st.stream_tag_counts(posts, "60 seconds", "2 seconds")
         return runner.start(counts, checkpoint, st.counts_sink(out), "append", {"availableNow": True})
 
