@@ -10,7 +10,7 @@ de-duplication for a maximum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import utc_day
@@ -32,20 +32,24 @@ def select_readings(readings: DataFrame, sensors=tuple(SHOWN_SENSORS)) -> DataFr
             .distinct())
 
 
+def moment() -> Column:
+    """``(ts, reading_id)`` as one number of the same order, nulls first.
+
+    Aggregates of numbers are hashed, while those of structs sort their input.
+    """
+    return F.expr("""cast(coalesce(unix_micros(ts), -100000000000000000L) as decimal(18,0)) * 20000000000000000000BD
+                     + cast(coalesce(reading_id, -9223372036854775807L) as decimal(19,0))""")
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Per device: the latest step count and heart rate, with their times."""
-    chosen = usable(readings.filter(F.col("sensor").isin(*SHOWN_SENSORS)))
-    order = F.struct("ts", "reading_id")
+    chosen = usable(readings.filter(F.col("sensor").isin(*SHOWN_SENSORS))).select(
+        "device_id", "sensor", "ts", F.get("values", 0).alias("value"), moment().alias("moment"))
     aggs = []
     for sensor, name in SHOWN_SENSORS.items():
-        picked = F.max_by(F.struct(F.get("values", 0).alias("v"), F.col("ts").alias("t")),
-                          F.when(F.col("sensor") == sensor, order))
-        aggs.append(picked.alias(name))
-    return (chosen.groupBy("device_id").agg(*aggs)
-            .select("device_id",
-                    F.col("steps.v").alias("steps"), F.col("steps.t").alias("steps_ts"),
-                    F.col("heart_rate.v").alias("heart_rate"),
-                    F.col("heart_rate.t").alias("heart_rate_ts")))
+        order = F.when(F.col("sensor") == sensor, F.col("moment"))
+        aggs += [F.max_by("value", order).alias(name), F.max_by("ts", order).alias(f"{name}_ts")]
+    return chosen.groupBy("device_id").agg(*aggs)
 
 
 def latest_by_sensor(readings: DataFrame) -> DataFrame:
