@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import utc_day
 from feedlens.operators import text, trends
-from feedlens.session import fresh_dir
+from feedlens.session import fresh_dir, materialize
 from feedlens.sources import files
 from feedlens.sources.tables import read_table
 
+COUNT_TABLE = "window_end timestamp, tag string, n bigint, run string, day date"
+
 
 def _parsed(spark: SparkSession, snaps: DataFrame) -> DataFrame:
     """The records of snapshot files; rejects are written to a quarantine table."""
@@ -43,35 +46,46 @@ def merge_snapshots(records: DataFrame, snapshots: DataFrame) -> DataFrame:
                                               F.first("run").alias("run")))
 
 
-def upsert_snapshots(spark: SparkSession, incoming: DataFrame, snapshots: DataFrame, table: str | None,
-                     out: str) -> str:
+def create_count_table(spark: SparkSession, table: str) -> None:
+    """Create an empty count table for :func:`upsert_snapshots`."""
+    spark.createDataFrame([], COUNT_TABLE).write.partitionBy("day").parquet(table)
+
+
+def read_count_table(spark: SparkSession, table: str) -> DataFrame:
+    """The counts ``window_end, tag, n, run`` of a table."""
+    return spark.read.schema(COUNT_TABLE).parquet(table).filter("tag is not null").drop("day")
+
+
+def upsert_snapshots(spark: SparkSession, incoming: DataFrame, snapshots: DataFrame, table: str) -> None:
     """Merge parsed ``incoming`` records of ``snapshots`` into the count table at ``table``.
 
     Each window end is replaced whole: the side holding the greatest run
     wins, and on an equal run the incoming snapshot replaces the stored one,
-    so re-running with the same input changes nothing.  The new version is
-    written to ``out`` (the table is versioned by folder) and its path
-    returned.
+    so re-running with the same input changes nothing.  Only the days of the
+    incoming windows are read and replaced.  A row without a tag remembers the
+    run of each window, also where its snapshot has no records.
     """
-    merged = merge_snapshots(incoming, snapshots)
-    if table:
-        stored = spark.read.parquet(table)
-        newest = snapshots.groupBy("window_end").agg(F.max("run").alias("newest"))
-        held = stored.groupBy("window_end").agg(F.max("run").alias("held"))
-        kept = stored.join(newest, "window_end", "left").filter("newest is null or newest < run").drop("newest")
-        merged = (merged.join(held, "window_end", "left").filter("held is null or held <= run").drop("held")
-                  .unionByName(kept))
-    merged.select("window_end", "tag", "n", "run").write.mode("overwrite").parquet(out)
-    return out
+    listed = snapshots.groupBy("window_end").agg(F.max("run").alias("run"))
+    rows = (merge_snapshots(incoming, snapshots).unionByName(listed, allowMissingColumns=True)
+            .withColumn("day", utc_day(F.col("window_end"))))
+    days = [r.day for r in listed.select(utc_day(F.col("window_end")).alias("day")).distinct().collect()]
+    stored = spark.read.schema(COUNT_TABLE).parquet(table).filter(F.col("day").isin(days))
+    both = stored.withColumn("new", F.lit(False)).unionByName(rows.withColumn("new", F.lit(True)))
+    last = both.filter("tag is null").groupBy("window_end").agg(F.max(F.struct("run", "new")).alias("last"))
+    merged = both.join(last, "window_end").filter("last.run = run and last.new = new").drop("last", "new")
+    (materialize(merged, "merged-counts").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table))
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every saved snapshot into one count table, then merge again (idempotent)."""
     snaps = _snapshot_files(spark, data_dir)
     records, listed = _parsed(spark, snaps), files.snapshot_keys(snaps)
-    v1 = upsert_snapshots(spark, records, listed, None, fresh_dir(spark, "counts-v1"))
-    v2 = upsert_snapshots(spark, records, listed, v1, fresh_dir(spark, "counts-v2"))
-    return spark.read.parquet(v2).select("window_end", "tag", "n", "run")
+    table = fresh_dir(spark, "counts")
+    create_count_table(spark, table)
+    for _ in range(2):
+        upsert_snapshots(spark, records, listed, table)
+    return read_count_table(spark, table)
 
 
 def _window_counts_30s(spark: SparkSession, data_dir: str) -> DataFrame:
