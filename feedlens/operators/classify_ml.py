@@ -29,6 +29,17 @@ def hashed_pipeline(width: int = FEATURE_WIDTH, smoothing: float = SMOOTHING) ->
     ])
 
 
+def bucket_counts(docs: DataFrame, key: str = "path", width: int = FEATURE_WIDTH) -> DataFrame:
+    """``key, term, tf`` of documents with a ``terms`` column, where a term is a bucket's number.
+
+    The rows fit :mod:`feedlens.operators.classify`, whose model needs no matrix on the driver.
+    """
+    hashed = HashingTF(inputCol="terms", outputCol="tf", numFeatures=width).transform(docs.select(key, "terms"))
+    vector = hashed.select(key, F.unwrap_udt("tf").alias("v"))
+    cells = vector.select(key, F.inline(F.arrays_zip(F.col("v.indices").alias("i"), F.col("v.values").alias("n"))))
+    return cells.toDF(key, "term", "tf").withColumn("term", F.col("term").cast("string"))
+
+
 def fit_hashed(train: DataFrame, width: int = FEATURE_WIDTH) -> PipelineModel:
     """Fit on ``(terms array<string>, label_id int)`` rows."""
     return hashed_pipeline(width).fit(train.select("terms", F.col("label_id").cast("double")))

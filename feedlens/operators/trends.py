@@ -12,8 +12,8 @@ Design for scale:
   are never multiplied by the window fan-out.
 * Top-k per window uses ``row_number`` with a limit, which Spark executes as
   a ``WindowGroupLimit`` on both sides of the shuffle; the distinct-tag total
-  is a separate aggregate joined back on ``window_end`` (both sides are
-  already hash-partitioned by it).
+  is a separate aggregate over the same shuffled counts, joined back on
+  ``window_end``.  So no task holds all tags of a window.
 * A hot tag is spread over its windows (the grouping key is
   ``(window, tag)``), so it never lands in a single task.
 """
@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import hashtags, parse_duration, words
+from feedlens.functions.columns import hashtags, parse_duration, utc_day, words
 
 
 def unique_posts(posts: DataFrame) -> DataFrame:
@@ -79,11 +79,13 @@ def _covering_ends(bucket_us: Column, slide_us: int, fan_out: int) -> Column:
 
 
 def window_counts(tags: DataFrame, length: str | int = "60 seconds",
-                  slide: str | int = "2 seconds") -> DataFrame:
+                  slide: str | int = "2 seconds", spread: bool = False) -> DataFrame:
     """Occurrences of every tag in every epoch-aligned sliding window.
 
     Windows cover ``[start, end)``; only windows holding a tag give rows.
-    Returns ``window_start, window_end, tag, n``.
+    Returns ``window_start, window_end, tag, n``.  A window's rows lie in one
+    partition, as ranking all of them needs; ``spread`` deals them over all
+    partitions, which suits :func:`top_tags`.
     """
     length_us, slide_us = parse_duration(length), parse_duration(slide)
     if length_us % slide_us:
@@ -97,11 +99,11 @@ def window_counts(tags: DataFrame, length: str | int = "60 seconds",
                .select((F.floor(_micros(F.col("ts")) / slide_us) * slide_us).alias("b"), "tag")
                .groupBy("b", "tag").agg(F.count(F.lit(1)).alias("c")))
     ends = buckets.select(_covering_ends(F.col("b"), slide_us, fan_out), "tag", "c")
-    # Cluster by window end: the per-window ranking and totals that follow
-    # then need no further shuffle.  (Partial aggregation would not help
-    # here: neighbouring buckets of a tag sit in different partitions.)
+    # Clustered by window end, a full ranking needs no further shuffle.
+    # (Partial aggregation would not help here: neighbouring buckets of a tag
+    # sit in different partitions.)
     clustered = ends.select(F.timestamp_micros("end_us").alias("window_end"), "tag", "c") \
-                    .repartition("window_end")
+                    .repartition("window_end", *["tag"] * spread)
     counts = clustered.groupBy("window_end", "tag").agg(F.sum("c").cast("bigint").alias("n"))
     return counts.select((F.col("window_end") - F.expr(f"make_dt_interval(0, 0, 0, {length_us / 1e6})"))
                          .alias("window_start"), "window_end", "tag", "n")
@@ -112,21 +114,24 @@ def _rank_spec() -> Window:
 
 
 def window_totals(counts: DataFrame) -> DataFrame:
-    """Distinct tags per window: ``window_end, total``."""
-    return counts.groupBy("window_end").agg(F.count(F.lit(1)).alias("total"))
+    """Distinct tags per window: ``window_end, total``.
+
+    Counting ``n`` keeps that column in the plan, so that Spark reuses the
+    shuffle of a ranking of the same counts.
+    """
+    return counts.groupBy("window_end").agg(F.count("n").alias("total"))
 
 
 def top_tags(counts: DataFrame, k: int = 10, with_total: bool = True) -> DataFrame:
     """The ``k`` most frequent tags per window, ranked by ``n`` desc then tag.
 
     Adds ``rnk`` (1-based) and, when asked, ``total``: the window's number of
-    distinct tags before the cut.  Rank and total are one window pass over
-    rows already clustered by ``window_end``.
+    distinct tags before the cut.  Every partition cuts its rows to ``k`` per
+    window before they meet.  The total reads ``counts`` a second time, so
+    counts that are costly and hold no shuffle to reuse should be persisted.
     """
-    ranked = counts.withColumn("rnk", F.row_number().over(_rank_spec()))
-    if with_total:
-        ranked = ranked.withColumn("total", F.count(F.lit(1)).over(Window.partitionBy("window_end")))
-    return ranked.filter(F.col("rnk") <= k)
+    top = counts.withColumn("rnk", F.row_number().over(_rank_spec())).filter(F.col("rnk") <= k)
+    return top.join(window_totals(counts), "window_end") if with_total else top
 
 
 def sort_counts(counts: DataFrame) -> DataFrame:
@@ -188,6 +193,22 @@ def tumbling_tag_counts(tags: DataFrame, length: str = "1 hour") -> DataFrame:
             .select(F.col("w.start").alias("window_start"), "tag", "n", "posts", "users"))
 
 
+def friend_tags(tags: DataFrame, friends: DataFrame, k: int = 10) -> DataFrame:
+    """Each user's ``k`` most frequent tags per UTC day among the posts of their friends.
+
+    ``friends`` holds every friendship in both directions (``user_id, friend``).
+    An author's tags are counted per day before they meet the author's friends.
+    Returns ``day, user_id, rnk, tag, n, n_friends``; equal counts are ranked by tag.
+    """
+    daily = (tags.groupBy(utc_day(F.col("ts")).alias("day"), F.col("user_id").alias("friend"), "tag")
+             .agg(F.count(F.lit(1)).alias("n")))
+    counts = (daily.join(friends, "friend").groupBy("day", "user_id", "tag")
+              .agg(F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_friends")))
+    rank = F.row_number().over(Window.partitionBy("day", "user_id").orderBy(F.desc("n"), "tag"))
+    return (counts.withColumn("rnk", rank).filter(F.col("rnk") <= k)
+            .select("day", "user_id", F.col("rnk").cast("int").alias("rnk"), "tag", "n", "n_friends"))
+
+
 def approx_distinct_tags(tags: DataFrame, length: str | int = "60 seconds",
                          slide: str | int = "2 seconds", lg_k: int = 14) -> DataFrame:
     """Estimated distinct tags per sliding window from mergeable HLL sketches.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import hashtags, parent_name
 from feedlens.operators import classify as nb
-from feedlens.operators import text, trends
+from feedlens.operators import classify_ml, text, trends
+from feedlens.operators.ordering import numbered
 from feedlens.session import fresh_dir, materialize
 from feedlens.sources import files
 from feedlens.sources.tables import read_table
@@ -241,6 +242,53 @@ def classify_documents_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds.select("path", "label_id", "label", "score")
 
 
+def _fitted(train: DataFrame, tf: DataFrame):
+    """``(model, idf, n_docs)`` of labelled documents and their term counts."""
+    n = train.count()
+    idf = materialize(nb.idf_table(tf, n), "idf")
+    dictionary = nb.label_dictionary(train)
+    labels = nb.encode_labels(train, dictionary).select("path", "label_id")
+    model = nb.fit_naive_bayes(nb.weigh(tf, idf, n), labels, dictionary, n, dense=False)
+    return materialize(model, "naive-bayes"), idf, n
+
+
+def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted class of every scoring document, with terms hashed into 2^20 buckets."""
+    def counts(docs: DataFrame) -> DataFrame:
+        return classify_ml.bucket_counts(text.term_lists(docs, _terms(spark, data_dir, docs)))
+
+    train, score = _train(spark, data_dir), _score(spark, data_dir)
+    model, idf, n = _fitted(train, materialize(counts(train), "buckets"))
+    return nb.score_documents(nb.weigh(counts(score), idf, n), score, model)
+
+
+def classifier_evaluation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Confusion matrix ``label, predicted, n`` of the classifier by cross-validation.
+
+    Copies of a text share a fold, so no document is judged by a model that has
+    seen it.  The share of right predictions is printed.  Where all documents
+    share one fold nothing can be learnt, and ``predicted`` is null.
+    """
+    train = _train(spark, data_dir)
+    fold = numbered(train.select("text").distinct(), "text").select("text", (F.col("number") % folds).alias("fold"))
+    docs = materialize(train.join(fold, "text").select("path", "label", "text", "fold"), "folds")
+    tf = materialize(nb.term_counts(_terms(spark, data_dir, docs)).join(docs.select("path", "fold"), "path"), "term-counts")
+    found = spark.createDataFrame([], "path string, predicted string")
+    for i in range(folds):
+        rest = docs.filter(F.col("fold") != i)
+        if rest.isEmpty():
+            continue
+        model, idf, n = _fitted(rest, tf.filter(F.col("fold") != i))
+        weights = nb.weigh(tf.filter(F.col("fold") == i), idf, n)
+        best = nb.score_documents(weights, docs.filter(F.col("fold") == i), model)
+        found = found.unionByName(best.select("path", F.col("label").alias("predicted")))
+    matrix = materialize(docs.join(found, "path", "left").groupBy("label", "predicted")
+                         .agg(F.count(F.lit(1)).alias("n")), "confusion")
+    right, n = matrix.agg(F.sum(F.when(F.col("label") == F.col("predicted"), F.col("n"))), F.sum("n")).first()
+    print(f"accuracy: {right or 0} of {n or 0} documents")
+    return matrix
+
+
 def classify_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class of every saved tag-count snapshot file."""
     snaps = text.visible_files(read_table(spark, data_dir, "count_files"))

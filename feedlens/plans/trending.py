@@ -31,7 +31,7 @@ def _tags(spark: SparkSession, data_dir: str, keywords=()) -> DataFrame:
 
 
 def _ranked(spark, data_dir, length, keywords=()) -> DataFrame:
-    counts = trends.window_counts(_tags(spark, data_dir, keywords), length, "2 seconds")
+    counts = trends.window_counts(_tags(spark, data_dir, keywords), length, "2 seconds", spread=True)
     return trends.top_tags(counts, TOP_K)
 
 
