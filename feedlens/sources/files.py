@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# On a local disk, write no checksum file beside each file; other file systems have none.
+NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 # Cut points between count records: after ")\n" when "(digits,#" follows.
 RECORD_BREAK = r"(?<=\)\n)(?=\([0-9]+,#)"
 # One record: "(" count "," tag ")"; the tag runs to the last ")".
@@ -116,7 +118,7 @@ def write_count_snapshots(counts: DataFrame, root: str) -> None:
     # Many small folders: spread them over several writer tasks per core.
     writers = rows.sparkSession.sparkContext.defaultParallelism * 4
     (rows.repartition(writers, "tags").sortWithinPartitions("tags", "pos")
-     .select("tags", "record").write.mode("overwrite").partitionBy("tags").text(root))
+     .select("tags", "record").write.mode("overwrite").options(**NO_SIDE_FILES).partitionBy("tags").text(root))
 
 
 def read_count_snapshots(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -36,3 +36,13 @@ def test_latest_readings_aggregate_by_hash(spark, sf0001):
 
 def test_top_tags_are_cut_before_they_meet(spark, sf0001):
     assert "WindowGroupLimit" in plan(trending.top_tags_30s(spark, sf0001))
+
+
+def test_window_folders_read_back_as_written(spark, tmp_path):
+    counts = spark.range(60).selectExpr("timestamp_seconds(2 * (id div 3)) as window_end", "cast(id % 3 + 1 as int) as pos",
+                                        "concat('#t', id) as tag", "3 - id % 3 as n")
+    root = str(tmp_path / "run-1")
+    files.write_count_snapshots(counts, root)
+    good, bad = files.read_count_snapshots(spark, root)
+    assert sorted(good.select("window_end", "tag", "n").collect()) == sorted(counts.select("window_end", "tag", "n").collect())
+    assert bad.count() == 0 and not list(tmp_path.rglob("part-*.crc")) and not list(tmp_path.rglob(".part-*"))
