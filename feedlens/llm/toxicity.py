@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.calibration import calibrated, isotonic
+from feedlens.session import materialize
 
 DECAY, WINDOW, NEAR = 0.7, 24, 0.45
-LANDMARKS, SHORTEST, LONGEST = 64, 4, 8
-LEAST_SHARE = 0.02  # of the toxic texts must have a landmark
+LANDMARKS, SHORTEST, LONGEST = 256, 4, 8
+LEAST_RATIO = 5  # of a landmark's share of the toxic texts to its share of the others
+CHANCE = 1e-4  # that a landmark is as often in toxic texts without being a sign of them
 FAR_WORDS = 500_000
 
 #: Words that a worker has found to be far from all landmarks, by the landmarks.
@@ -124,16 +126,31 @@ class ToxicityModel:
         return F.arrow_udf(run, "double")(text.cast("binary"))
 
 
-def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct word beginnings of each text with its label."""
-    for batch in batches:
-        starts, labels = [], []
-        for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
-            words = {w.strip(b".,;:!?\"'()") for w in set((text or b"").lower().split())}
-            own = {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
-            starts += own
-            labels += [label] * len(own)
-        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.binary()), pa.array(labels, pa.int32())], ["start", "label"])
+def _starts(signs: set[bytes]):
+    """The distinct word beginnings of each text with its label, without the toxic texts that have one of the signs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, labels = [], []
+            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
+                words = {w.strip(b".,;:!?\"'()") for w in set((text or b"").lower().split())}
+                own = {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+                if not label or own.isdisjoint(signs):
+                    starts += own
+                    labels += [label] * len(own)
+            yield pa.RecordBatch.from_arrays([pa.array(starts, pa.binary()), pa.array(labels, pa.int32())], ["start", "label"])
+    return run
+
+
+def evidence(toxic: int, clean: int) -> Column:
+    """How surely a beginning is a sign of toxic texts, by the columns ``toxic`` and ``clean`` that count its texts.
+
+    The negative logarithm of a bound on the chance that so many of its texts are
+    toxic, if each were so with the share of toxic texts among all.  So a rare
+    insult needs a few texts, however many toxic texts there are.
+    """
+    t, c, share = F.col("toxic"), F.col("clean"), toxic / (toxic + clean)
+    part = lambda n, p: F.when(n > 0, n * F.log(n / ((t + c) * p))).otherwise(0.0)
+    return F.when(t > (t + c) * share, part(t, share) + part(c, 1 - share)).otherwise(0.0)
 
 
 def choose_landmarks(starts: list[tuple[bytes, int, int]], toxic: int, clean: int) -> list[bytes]:
@@ -181,17 +198,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, id_co
     known = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).dropna()
              .dropDuplicates(["_id"]).orderBy(F.xxhash64("_id"), "_id").limit(sample))
     known = spark.createDataFrame(known.collect(), known.schema)
-    texts = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("text"))
-             .join(F.broadcast(known), "_id").select("text", "label"))
+    texts = materialize(docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("text"))
+                        .join(F.broadcast(known), "_id").select("text", "label"), "labelled")
     seen = {r[0]: r[1] for r in known.groupBy("label").count().collect()}
     toxic, clean = seen.get(1, 0), seen.get(0, 0)
     if not toxic or not clean:
         return ToxicityModel([])
-    counts = (texts.mapInArrow(_starts, "start binary, label int").groupBy("start")
-              .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-              .where((F.col("toxic") > max(1, LEAST_SHARE * toxic)) & (F.col("toxic") * clean > 20 * (F.col("clean") + 1) * toxic))
-              .orderBy(F.desc("toxic"), "clean", "start").limit(50 * LANDMARKS).collect())
-    model = ToxicityModel(choose_landmarks([(bytes(r[0]), r[1], r[2]) for r in counts], toxic, clean))
+    # The clearest signs come first; rarer ones must then tell toxic texts without those.
+    # So the other words of a toxic text with many copies don't count as signs.
+    landmarks: list[bytes] = []
+    while len(landmarks) < LANDMARKS:
+        counts = (texts.mapInArrow(_starts(set(landmarks)), "start binary, label int").groupBy("start")
+                  .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+                  .where((F.col("toxic") > 1) & (F.col("toxic") * clean > LEAST_RATIO * F.col("clean") * toxic))
+                  .withColumn("evidence", evidence(toxic, clean)).where(F.col("evidence") > -np.log(CHANCE))
+                  .orderBy(F.desc("evidence"), "start").limit(50 * LANDMARKS).collect())
+        clear = [(bytes(r[0]), r[1], r[2]) for r in counts if r[3] > counts[0][3] / 10]
+        new = [x for x in choose_landmarks(clear, toxic, clean) if not any(x.startswith(y) or y.startswith(x) for y in landmarks)]
+        if not new:
+            break
+        landmarks += new[:LANDMARKS - len(landmarks)]
+    model = ToxicityModel(landmarks)
     if not model.landmarks:
         return model
 

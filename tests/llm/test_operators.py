@@ -163,6 +163,16 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     assert docs.where(fit_toxicity(docs, empty).score(F.col("text")) != 0).count() == 0
 
 
+def test_rare_insults_among_many_toxic_texts_are_learnt(spark):
+    draw = random.Random(5)
+    insults = ["".join(draw.choice("bdfgkmpvz") + draw.choice("aiou") for _ in range(4)) for _ in range(80)]
+    rows = [(i, " ".join([*words(12, i), *([insults[i // 2 % 80]] if i % 2 else []), *words(12, -i - 1)]), i % 2) for i in range(2600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.where("doc_id < 2400").drop("text"))
+    got = docs.where("doc_id >= 2400").select("toxic", model.score(F.col("text")).alias("t")).collect()
+    assert np.mean([(r.t >= 0.3) == (r.toxic == 1) for r in got]) > 0.95
+
+
 def test_language_model_counts_and_normalises(docs, none):
     training = docs.where("doc_id % 5 <> 1")
     tokens = lambda t: [*(t or "").encode().lower().split(), b""]
