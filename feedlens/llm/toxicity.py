@@ -3,7 +3,9 @@
 Insults are found by their letters in order, not as fixed words.  The
 gap-weighted subsequence kernel counts the letter triples that two words share,
 less for each letter in between, so inserted characters (``id.iot``) and new
-endings still give a high value.  A few landmark strings, chosen from the
+endings still give a high value.  Words are also read without punctuation, single
+letters in a row as one word, and words with the same character after every
+letter without it.  A few landmark strings, chosen from the
 labelled texts, span the kernel's feature space (the Nystroem method).  A
 document's feature for a landmark is the greatest kernel value among its words,
 and a linear support vector machine over these features separates the labels.
@@ -11,8 +13,10 @@ and a linear support vector machine over these features separates the labels.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +26,18 @@ from pyspark.sql import functions as F
 from feedlens.llm.calibration import calibrated, isotonic
 from feedlens.session import materialize
 
-DECAY, WINDOW, NEAR = 0.7, 24, 0.45
+DECAY, WINDOW = 0.7, 24
+NEAR = 0.2  # a landmark with any character between all its letters has 0.35 or more
 LANDMARKS, SHORTEST, LONGEST = 256, 4, 8
 LEAST_RATIO = 5  # of a landmark's share of the toxic texts to its share of the others
 CHANCE = 1e-4  # that a landmark is as often in toxic texts without being a sign of them
-FAR_WORDS = 500_000
+HELD_WORDS, HELD_VALUES = 500_000, 50_000_000
 
-#: Words that a worker has found to be far from all landmarks, by the landmarks.
-_far: dict[tuple[bytes, ...], set[bytes]] = {}
+#: Kernel values of the words that a worker has seen, None for far ones, by the landmarks.
+_seen: dict[tuple[bytes, ...], dict[bytes, np.ndarray | None]] = {}
+
+_LETTER = rb"(?:[!-~]|[\xc2-\xf4][\x80-\xbf]{1,3})"
+_SPACED = re.compile(rb"(?<!\S)" + _LETTER + rb"(?:\s+" + _LETTER + rb"){2,}(?!\S)")
 
 
 def _masks(letters: np.ndarray) -> np.ndarray:
@@ -59,8 +67,17 @@ def pad(words: list[bytes]) -> np.ndarray:
 
 
 def _windows(word: bytes) -> list[bytes]:
-    """Overlapping parts of a word that is longer than a window."""
-    return [word[i:i + WINDOW] for i in range(0, max(1, len(word) - WINDOW // 2), WINDOW // 2)]
+    """Parts of a word that is longer than a window; they overlap by a landmark with a character after every letter."""
+    return [word[i:i + WINDOW] for i in range(0, len(word) - 2 * LONGEST, WINDOW - 2 * LONGEST)]
+
+
+def words_of(text: bytes) -> set[bytes]:
+    """The lower-cased words of a text as they stand and without punctuation, single letters in a row joined."""
+    text = text.lower()
+    bare = _SPACED.sub(lambda run: b"".join(run[0].split()), text.translate(None, punctuation.encode()))
+    words = {*text.split(), *bare.split()}
+    long = [w for w in words if len(w) > WINDOW]
+    return words.difference(long).union(*map(_windows, long))
 
 
 @dataclass
@@ -87,30 +104,31 @@ class ToxicityModel:
                 continue
             found = np.minimum(1, kernel(letters[some], landmark) / kernel(own, landmark)[0])
             for i in np.flatnonzero(found >= NEAR):
-                values.setdefault(int(some[i]), np.zeros(len(self.landmarks)))[k] = found[i]
+                values.setdefault(int(some[i]), np.zeros(len(self.landmarks), np.float32))[k] = found[i]
         return {words[i]: v for i, v in values.items()}
 
     def features(self, texts: list[bytes]) -> np.ndarray:
         """For each text the greatest kernel value of its words with each landmark, and a steep power of it."""
         found = np.zeros((len(texts), len(self.landmarks)))
         key = tuple(self.landmarks)
-        if key not in _far:
-            _far.clear()
+        if key not in _seen:
+            _seen.clear()
+        seen = _seen.setdefault(key, {})
         for first in range(0, len(texts), 256):
-            sets = [set(t.lower().split()) for t in texts[first:first + 256]]
-            far = _far.get(key, set())
-            words = set().union(*sets) - far
-            parts = {w: _windows(w) for w in words if len(w) > WINDOW}
-            near = self.near_words([*(words - parts.keys()), *{p for x in parts.values() for p in x}]) if words else {}
-            for word, pieces in parts.items():
-                if hits := [near[p] for p in pieces if p in near]:
-                    near[word] = np.max(hits, axis=0)
-            far |= {w for w in words if w not in near and len(w) <= WINDOW}
-            _far[key] = far if len(far) < FAR_WORDS else set()
-            names = set(near)
+            sets = [words_of(t) for t in texts[first:first + 256]]
+            if len(seen) > min(HELD_WORDS, HELD_VALUES // max(1, len(key))):
+                seen.clear()
+            if new := set().union(*sets).difference(seen):
+                thinned = {w: w[::2] for w in new if len(w) >= 2 * SHORTEST - 1 and len(set(w[1::2])) == 1}
+                near = self.near_words([*new.union(thinned.values())])
+                seen.update(dict.fromkeys(new))
+                seen.update(near)
+                for word, letters in thinned.items():
+                    if letters in near:
+                        seen[word] = np.maximum(near.get(word, 0), near[letters])
             for i, own in enumerate(sets, first):
-                if hits := names & own:
-                    found[i] = np.max([near[w] for w in hits], axis=0)
+                if hits := [v for v in map(seen.get, own) if v is not None]:
+                    found[i] = np.max(hits, axis=0)
         return np.hstack([found, found ** 8, np.ones((len(texts), 1))])
 
     def values(self, texts: list[bytes]) -> np.ndarray:

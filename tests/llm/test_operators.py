@@ -173,6 +173,17 @@ def test_rare_insults_among_many_toxic_texts_are_learnt(spark):
     assert np.mean([(r.t >= 0.3) == (r.toxic == 1) for r in got]) > 0.95
 
 
+def test_insults_with_a_character_after_every_letter_are_found(spark):
+    rows = [(i, " ".join(words(12, i) + ["grobnik"] * (i % 2)), i % 2) for i in range(200)]
+    spread = [c.join("grobnik") for c in (".", "x", " ", "*", " . ")] + ["g.r-o_b*n.i-k", "g. r. o. b. n. i. k.", "x" * 30 + "g.r.o.b.n.i.k"]
+    rows += [(200 + i, " ".join([*words(12, 200 + i), w]), 1) for i, w in enumerate(spread)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.where("doc_id < 200").drop("text"))
+    got = docs.select("text", "toxic", model.score(F.col("text")).alias("t")).collect()
+    assert [r.text for r in got if (r.t >= 0.3) != (r.toxic == 1)] == []
+    assert model.features([b"garbocbdneifk"])[0, :len(model.landmarks)].max() > 0.3
+
+
 def test_language_model_counts_and_normalises(docs, none):
     training = docs.where("doc_id % 5 <> 1")
     tokens = lambda t: [*(t or "").encode().lower().split(), b""]
