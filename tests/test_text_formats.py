@@ -63,3 +63,12 @@ def test_json_post_stream(spark, tmp_path):
     q.awaitTermination()
     rows = sorted((r.post_id, r.text) for r in spark.read.parquet(str(out)).collect())
     assert rows == [(1, "#a #b"), (2, None)]
+
+
+def test_friend_lists_survive_as_lines(spark, sf0001):
+    from feedlens.plans.friends import adjacency_scan
+    from feedlens.sources.tables import read_table
+
+    rows = read_table(spark, sf0001, "friend_lists").collect()
+    lists = sorted((r.user_id, [f for f in r.friends or [] if f is not None]) for r in rows)
+    assert sorted((r.user_id, r.friends) for r in adjacency_scan(spark, sf0001).collect()) == lists
