@@ -2,7 +2,7 @@
 
 ``data_dir`` is a folder with the Parquet tables ``documents`` (doc_id, text,
 lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id,
-url, html) and ``embeddings`` (vec_id, embedding, label).
+url, html), ``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from feedlens.llm import byte_bpe, sharding
 from feedlens.llm.bm25_search import search
 from feedlens.llm.language_model import score_texts
+from feedlens.llm.lexical_search import ranked_search
+from feedlens.llm.manifest import folded, merkle_proofs, path_hash, record_hash
 from feedlens.llm.near_dedup import near_duplicates
 from feedlens.llm.quality import fit_quality
 from feedlens.llm.source_mix import mix_sources, word_count
+from feedlens.llm.token_counts import frequent_words, read_definition, token_counter
 from feedlens.llm.toxicity import fit_toxicity
 from feedlens.llm.url_filter import judge_urls
 from feedlens.llm.vector_dedup import near_vectors
@@ -25,6 +28,7 @@ from feedlens.session import materialize, table_path
 
 ALLOWED = ["org/", "com/fr/"]
 BLOCKED = ["example.org/es/", "example.org/en/1", "com/de/"]
+MAX_TOKENS = 2048  # of a training example
 THRESHOLD = 0.3  # documents with this score or more count as having the label
 
 
@@ -104,3 +108,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(docs, labels.where(fold(F.col("doc_id"), 4) != 2))
     return (docs.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), model.score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find leaked test texts."""
+    return ranked_search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), k=20)
+
+
+def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for one training example."""
+    docs = _read(spark, data_dir, "documents")
+    definition = read_definition(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    count = token_counter(spark, definition, frequent_words(docs.select("text")))
+    return (docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                        count(F.col("text")).alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashes and proofs of all documents, and which of them still lead to the root once line breaks are lost.
+
+    A document whose id has an even checksum is read as if its line breaks had been
+    deleted; its original siblings then give another root if it had any.
+    """
+    docs = _read(spark, data_dir, "documents")
+    record = lambda text: record_hash("doc_id", "source", "lang", "n_chars", text)
+    lost = F.when(fold(F.col("doc_id"), 2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", record(F.col("text")).alias("leaf"), record(lost).alias("read"))
+    return (merkle_proofs(leaves, "source", "doc_id", "leaf")
+            .select("doc_id", "leaf", "subroot", "root", path_hash(F.col("path")).alias("proof_sha256"),
+                    folded(F.col("read"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
