@@ -99,7 +99,7 @@ def frequent_words(texts: DataFrame) -> list[bytes]:
     """
     words = texts.select(F.col(texts.columns[0]).cast("binary")).mapInArrow(_candidates, "word binary, n long")
     words = materialize(words.groupBy("word").agg(F.sum("n").alias("n")), "frequent-words")
-    total = words.where("word is null").first().n
+    total = words.where("word is null").agg(F.sum("n")).first()[0] or 0
     return sorted(bytes(r.word) for r in words.where(F.col("word").isNotNull() & (F.col("n") >= SHARE * total)).collect())
 
 
