@@ -20,6 +20,7 @@ Design for scale:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -245,34 +246,49 @@ def heavy_tags(tags: DataFrame, length: str = "1 hour", share: float = 0.01) ->
             .select("window_start", "tag", "n"))
 
 
+def with_newest_seen(rows: DataFrame, before: dt.datetime | None = None, chunk_rows: int = 1 << 20) -> DataFrame:
+    """Add ``max_seen``: the greatest ``ts`` of all rows that arrived before this one.
+
+    ``f`` and ``r`` are the name of a row's file and its place there, which together
+    are the order of arrival; ``before`` is the newest ``ts`` of earlier input.  The running maximum
+    is a two-level prefix scan: per chunk of ``chunk_rows`` rows a window function inside the chunk,
+    plus the maximum of all earlier chunks from a small per-chunk table.
+    """
+    rows = rows.withColumn("chunk", F.floor(F.col("r") / chunk_rows))
+    chunk_max = rows.groupBy("f", "chunk").agg(F.max("ts").alias("cmax"))
+    earlier = chunk_max.select(
+        "f", "chunk",
+        F.max("cmax").over(Window.orderBy("f", "chunk")
+                           .rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    inside = Window.partitionBy("f", "chunk").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("within", F.max("ts").over(inside)).join(earlier, ["f", "chunk"])
+            .withColumn("max_seen", F.greatest("within", "before", F.lit(before).cast("timestamp")))
+            .drop("chunk", "within", "before"))
+
+
+def first_copies(rows: DataFrame, arrived: DataFrame | None = None) -> DataFrame:
+    """The rows that were the first of their ``post_id``, by ``f`` and ``r``, among those ``arrived``."""
+    first = (arrived or rows).groupBy("post_id").agg(F.min(F.struct("f", "r")).alias("first"))
+    return (rows.join(first, "post_id")
+            .filter((F.col("first.f") == F.col("f")) & (F.col("first.r") == F.col("r"))).drop("first"))
+
+
+def is_late(delay: str | int) -> Column:
+    """Whether a row of :func:`with_newest_seen` is more than ``delay`` behind."""
+    return _micros(F.col("ts")) < _micros(F.col("max_seen")) - parse_duration(delay)
+
+
 def late_posts(posts: DataFrame, delay: str | int = "10 seconds",
                chunk_rows: int = 1 << 20) -> DataFrame:
     """Posts arriving more than ``delay`` behind the newest post seen before them.
 
     Arrival order is file order, then row order inside a file
     (``_metadata.file_path``, ``_metadata.row_index``), so ``posts`` must be a
-    direct Parquet scan.  The running maximum is a two-level prefix scan:
-    per chunk of ``chunk_rows`` rows a window function inside the chunk, plus
-    the maximum of all earlier chunks from a small per-chunk table.  Only the
-    first copy of a ``post_id`` is judged.
+    direct Parquet scan.  Only the first copy of a ``post_id`` is judged.
     """
-    delay_us = parse_duration(delay)
     rows = posts.select("post_id", "ts",
                         F.col("_metadata.file_path").alias("f"),
                         F.col("_metadata.row_index").alias("r"))
-    rows = rows.withColumn("chunk", F.floor(F.col("r") / chunk_rows))
-    chunk_max = rows.groupBy("f", "chunk").agg(F.max("ts").alias("cmax"))
-    earlier = chunk_max.select(
-        "f", "chunk",
-        F.max("cmax").over(Window.orderBy("f", "chunk")
-                           .rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
-    inside = Window.partitionBy("f", "chunk").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
-    judged = (rows.withColumn("within", F.max("ts").over(inside))
-              .join(earlier, ["f", "chunk"])
-              .withColumn("max_seen", F.greatest("within", "before"))
-              .filter(F.unix_micros("ts") < F.unix_micros("max_seen") - delay_us))
-    first_copy = rows.groupBy("post_id").agg(F.min(F.struct("f", "r")).alias("first"))
-    return (judged.join(first_copy, "post_id")
-            .filter((F.col("first.f") == F.col("f")) & (F.col("first.r") == F.col("r")))
-            .select("post_id", "ts", "max_seen",
-                    ((F.unix_micros("max_seen") - F.unix_micros("ts")) / 1e6).alias("lateness_s")))
+    judged = with_newest_seen(rows, chunk_rows=chunk_rows).filter(is_late(delay))
+    return first_copies(judged, rows).select(
+        "post_id", "ts", "max_seen", ((F.unix_micros("max_seen") - F.unix_micros("ts")) / 1e6).alias("lateness_s"))

@@ -1,21 +1,23 @@
 """Streaming jobs over the post feed and the sensor readings.
 
-Each job streams a table's Parquet files from ``data_dir`` (file order is
-arrival order), checkpoints under a fresh folder of the shared root, drains
-the available input, and returns the table its sink wrote.  Window jobs run
-twice: once over the posts, then, after the end-of-input marker is dropped
-into its folder, again from the same checkpoint; the restart resumes
-without repeating windows and the marker closes the last ones.
+Each job streams a table's Parquet files from ``data_dir`` in the order of their
+names, drains the available input, and returns the table its sink wrote.  Its
+checkpoint and tables lie in the folder ``work``, by default a fresh one of the
+shared root; a later call with the same folder goes on with the files that are
+new.  Window jobs run once more after the end-of-input marker is dropped into its
+folder; it closes the last windows, so posts that arrive after it are too late.
+Pass ``more=True`` while more posts are to come.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.plans import corpus
 from feedlens.session import fresh_dir
-from feedlens.sources.tables import POSTS, READINGS, stream_table
+from feedlens.sources.tables import POSTS, READINGS, read_table
 from feedlens.streaming import ingest, runner
 from feedlens.streaming import trends as st
 
@@ -42,64 +44,64 @@ PREDICTIONS = T.StructType([T.StructField("window_end", T.TimestampType()),
 
 
 def run_window_job(spark: SparkSession, data_dir: str, name: str, length: str, make_sink,
-                   trigger: dict | None = None) -> str:
+                   trigger: dict | None = None, work: str | None = None, more: bool = False) -> str:
     """Run a windowed post stream to the end of its input; return its work folder.
 
     ``make_sink(work)`` builds the ``foreachBatch`` callback writing under
     ``work``.
     """
-    work = fresh_dir(spark, name)
+    work = work or fresh_dir(spark, name)
     marker, checkpoint = f"{work}/marker", f"{work}/checkpoint"
     runner.prepare_marker_dir(spark, marker)
     on_batch = make_sink(work)
 
-    def build():
-        posts = runner.with_end_marker(spark, stream_table(spark, data_dir, "posts"), marker)
-        counts = st.stream_tag_counts(posts, length, "2 seconds")
+    def start(posts: DataFrame):
+        counts = st.stream_tag_counts(runner.with_end_marker(spark, posts, marker), length, "2 seconds")
         return runner.start(counts, checkpoint, on_batch, "append", trigger or DRAIN, None)
 
-    runner.drain(build)
-    runner.mark_end_of_input(spark, marker)
-    runner.drain(build)
+    runner.replay(spark, data_dir, "posts", start)
+    if not more:
+        runner.mark_end_of_input(spark, marker)
+        runner.replay(spark, data_dir, "posts", start)
     return work
 
 
-def stream_counts_60s(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_counts_60s(spark: SparkSession, data_dir: str, work: str | None = None, more: bool = False) -> DataFrame:
     """Closed 60 s windows' tag counts, emitted once per window."""
     work = run_window_job(spark, data_dir, "stream-counts-60s", "60 seconds",
-                          lambda w: st.counts_sink(f"{w}/counts"))
+                          lambda w: st.counts_sink(f"{w}/counts"), work=work, more=more)
     return runner.read_batches(spark, f"{work}/counts", COUNTS)
 
 
-def stream_counts_30s(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_counts_30s(spark: SparkSession, data_dir: str, work: str | None = None, more: bool = False) -> DataFrame:
     """Closed 30 s windows' tag counts, emitted once per window."""
     work = run_window_job(spark, data_dir, "stream-counts-30s", "30 seconds",
-                          lambda w: st.counts_sink(f"{w}/counts"))
+                          lambda w: st.counts_sink(f"{w}/counts"), work=work, more=more)
     return runner.read_batches(spark, f"{work}/counts", COUNTS)
 
 
-def trending_tags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_tags_stream(spark: SparkSession, data_dir: str, work: str | None = None, more: bool = False) -> DataFrame:
     """Top ten tags of each closed 60 s window, with a compact digest per window."""
     work = run_window_job(spark, data_dir, "trending-stream", "60 seconds",
-                          lambda w: st.trending_sink(f"{w}/ranked", f"{w}/digests"))
+                          lambda w: st.trending_sink(f"{w}/ranked", f"{w}/digests"), work=work, more=more)
     return runner.read_batches(spark, f"{work}/ranked", RANKED)
 
 
-def trend_digest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_digest_feed(spark: SparkSession, data_dir: str, work: str | None = None, more: bool = False) -> DataFrame:
     """Append-only feed of compact digests, one per closed 60 s window."""
     work = run_window_job(spark, data_dir, "digest-feed", "60 seconds",
-                          lambda w: st.digest_sink(f"{w}/digests"))
+                          lambda w: st.digest_sink(f"{w}/digests"), work=work, more=more)
     return runner.read_batches(spark, f"{work}/digests", DIGESTS)
 
 
-def tag_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_snapshot_stream(spark: SparkSession, data_dir: str, work: str | None = None, more: bool = False) -> DataFrame:
     """Full sorted counts of each closed 30 s window, saved per window end."""
     work = run_window_job(spark, data_dir, "tag-snapshots", "30 seconds",
-                          lambda w: st.snapshot_sink(f"{w}/snapshots"))
+                          lambda w: st.snapshot_sink(f"{w}/snapshots"), work=work, more=more)
     return runner.read_batches(spark, f"{work}/snapshots", SNAPSHOTS)
 
 
-def classify_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_trends_stream(spark: SparkSession, data_dir: str, work: str | None = None, more: bool = False) -> DataFrame:
     """Class of each closed 30 s window, by a model trained once before the stream."""
     trained = corpus.train_model(spark, data_dir)
 
@@ -107,63 +109,70 @@ def classify_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         return corpus.classify_windows(spark, data_dir, batch, trained=trained)
 
     work = run_window_job(spark, data_dir, "classify-stream", "30 seconds",
-                          lambda w: st.classify_sink(f"{w}/predictions", classify))
+                          lambda w: st.classify_sink(f"{w}/predictions", classify), work=work, more=more)
     return runner.read_batches(spark, f"{work}/predictions", PREDICTIONS)
 
 
-def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_preview(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """First ten posts of every micro-batch of the post stream."""
-    work = fresh_dir(spark, "preview")
-    runner.drain(lambda: runner.start(stream_table(spark, data_dir, "posts"), f"{work}/checkpoint",
-                                      st.preview_sink(f"{work}/preview"), "append", DRAIN))
+    work = work or fresh_dir(spark, "preview")
+    sink = st.preview_sink(f"{work}/preview")
+    runner.replay(spark, data_dir, "posts",
+                  lambda posts: runner.start(posts, f"{work}/checkpoint", sink, "append", DRAIN))
     schema = T.StructType(list(POSTS.fields) + [T.StructField("batch", T.LongType())])
     return runner.read_batches(spark, f"{work}/preview", schema)
 
 
-def ingest_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_posts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Clean post table: each post once, partitioned by day, restart-safe."""
-    work = fresh_dir(spark, "posts-ingest")
+    work = work or fresh_dir(spark, "posts-ingest")
     table = f"{work}/posts"
     ingest.create_table(spark, table, POSTS)
     sink = ingest.dedup_sink(spark, table, POSTS, "post_id")
-    runner.drain(lambda: runner.start(stream_table(spark, data_dir, "posts"), f"{work}/checkpoint",
-                                      sink, "append", DRAIN))
+    runner.replay(spark, data_dir, "posts",
+                  lambda posts: runner.start(posts, f"{work}/checkpoint", sink, "append", DRAIN))
     return ingest.read_table(spark, table, POSTS)
 
 
-def ingest_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_posts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Posts more than 10 s behind the newest one taken before them, with the watermark they missed.
+
+    The stream stores all posts, each once; those in time have no watermark.
+    """
+    work = work or fresh_dir(spark, "late-posts")
+    table = f"{work}/posts"
+    ingest.create_table(spark, table, ingest.ARRIVED_POSTS)
+    sink = ingest.late_sink(spark, table, f"{work}/newest")
+    runner.replay(spark, data_dir, "posts",
+                  lambda posts: runner.start(ingest.arrivals(posts), f"{work}/checkpoint", sink, "append", DRAIN))
+    return ingest.read_table(spark, table, ingest.ARRIVED_POSTS).filter(F.col("watermark").isNotNull())
+
+
+def ingest_readings_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Clean readings table: usable events once each; events without values quarantined."""
-    work = fresh_dir(spark, "readings-ingest")
+    work = work or fresh_dir(spark, "readings-ingest")
     table = f"{work}/readings"
     ingest.create_table(spark, table, READINGS)
     sink = ingest.dedup_sink(spark, table, READINGS, "reading_id",
                              quarantine=f"{work}/quarantine", usable=ingest.usable_readings)
-    runner.drain(lambda: runner.start(stream_table(spark, data_dir, "readings"),
-                                      f"{work}/checkpoint", sink, "append", DRAIN))
+    runner.replay(spark, data_dir, "readings",
+                  lambda readings: runner.start(readings, f"{work}/checkpoint", sink, "append", DRAIN))
     return ingest.read_table(spark, table, READINGS)
 
 
-def latest_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_readings_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Each device's latest step count and heart rate, kept current from the stream.
 
-    The state store holds one row per device; update mode emits the devices
-    a batch changed, and each batch merges them into the table keyed by device.
-    A batch reads the table's version before it and writes its own, so a batch
-    that is run again gives the same table.
+    The state store holds one row per device.  A batch adds to the table the new
+    state of the devices that it changed, and of a device's states the latest counts.
     """
-    work = fresh_dir(spark, "latest-readings")
+    work = work or fresh_dir(spark, "latest-readings")
     table = f"{work}/latest"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        if batch_id:
-            rows = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{table}/version={batch_id - 1}"))
-        ingest.latest_of(rows).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
-        done.append(batch_id)
-
-    done: list[int] = []
+    def start(readings: DataFrame):
+        return runner.start(ingest.latest_state(readings), f"{work}/checkpoint",
+                            lambda batch, batch_id: runner.write_batch(batch, table, batch_id), "update", DRAIN)
 
-    state = ingest.latest_state(stream_table(spark, data_dir, "readings"))
-    runner.drain(lambda: runner.start(state, f"{work}/checkpoint", on_batch, "update", DRAIN))
-    version = spark.read.schema(state.schema).parquet(*[f"{table}/version={i}" for i in done[-1:]])
-    return ingest.current_view(version)
+    runner.replay(spark, data_dir, "readings", start)
+    schema = ingest.latest_state(read_table(spark, data_dir, "readings")).schema
+    return ingest.current_view(ingest.latest_of(runner.read_batches(spark, table, schema)))

@@ -52,6 +52,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table's folder exists and was written to the end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` as a Parquet table in the shared folder and continue from it.
 

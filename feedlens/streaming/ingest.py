@@ -12,14 +12,20 @@ lose nor repeat rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.columns import utc_day
+from feedlens.functions.columns import parse_duration, utc_day
 from feedlens.operators import readings as readings_ops
+from feedlens.operators import trends
+from feedlens.sources.tables import POSTS
 from feedlens.streaming.runner import write_batch
 
+ARRIVED_POSTS = T.StructType([*POSTS.fields, T.StructField("watermark", T.TimestampType())])
+
 
 def _table_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("day", T.DateType()),
@@ -71,6 +77,37 @@ def dedup_sink(spark: SparkSession, table: str, schema: T.StructType, key: str,
     return on_batch
 
 
+def late_sink(spark: SparkSession, table: str, newest: str, delay: str = "10 seconds"):
+    """``foreachBatch`` callback storing each post once, with the watermark that it missed.
+
+    The watermark trails the newest ``ts`` taken before a post by ``delay``, row by
+    row, so it doesn't depend on how the posts are batched.  ``watermark`` is null
+    for posts in time.  The stream must have the columns ``f`` and ``r`` of
+    :func:`arrivals`.  ``newest`` is a table with each batch's newest ``ts``.
+    """
+    store = dedup_sink(spark, table, ARRIVED_POSTS, "post_id")
+    schema = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("batch_id", T.LongType())])
+    write_batch(spark.createDataFrame([], "ts timestamp"), newest, -1)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        micros = (spark.read.schema(schema).parquet(newest).filter(F.col("batch_id") < batch_id)
+                  .agg(F.unix_micros(F.max("ts"))).first()[0])
+        before = None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+        watermark = F.col("max_seen") - F.expr(f"make_dt_interval(0, 0, 0, {parse_duration(delay) / 1e6})")
+        judged = trends.with_newest_seen(batch, before).withColumn(
+            "watermark", F.when(trends.is_late(delay), watermark))
+        store(trends.first_copies(judged), batch_id)
+        write_batch(batch.agg(F.max("ts").alias("ts")), newest, batch_id)
+        batch.unpersist()
+    return on_batch
+
+
+def arrivals(posts: DataFrame) -> DataFrame:
+    """A post stream with the file ``f`` of each row and its place ``r`` there."""
+    return posts.select("*", F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
+
+
 def usable_readings(df: DataFrame):
     """Readings whose ``values`` array has at least one element."""
     return F.col("values").isNotNull() & (F.size("values") > 0)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.sources.tables import POSTS
+from feedlens.session import table_path
+from feedlens.sources.tables import FILES_PER_BATCH, POSTS, arrival_groups, stream_table
 
 # The end-of-input marker: a post far in the future whose only tag lands in
 # windows that never close, so it moves the watermark without adding rows.
@@ -66,6 +67,19 @@ def drain(stream_factory: Callable[[], StreamingQuery]) -> None:
         raise query.exception()
 
 
+def replay(spark: SparkSession, data_dir: str, name: str, start_on: Callable[[DataFrame], StreamingQuery],
+           size: int | None = None) -> None:
+    """Stream a table's files to the end in the order of their names, whatever their modification times.
+
+    ``start_on`` starts the query on a stream of the table.  It is called again,
+    from the same checkpoint, for each group of files that has to wait for the one
+    before it.  Files seen in an earlier call are not read again.
+    """
+    size = size or FILES_PER_BATCH
+    for names in arrival_groups(spark, table_path(data_dir, name), size):
+        drain(lambda names=names: start_on(stream_table(spark, data_dir, name, size, names)))
+
+
 def with_end_marker(spark: SparkSession, posts: DataFrame, marker_dir: str) -> DataFrame:
     """Union a post stream with the marker folder's stream (empty until marked)."""
     marker = spark.readStream.schema(POSTS).parquet(marker_dir)
@@ -73,8 +87,8 @@ def with_end_marker(spark: SparkSession, posts: DataFrame, marker_dir: str) -> D
 
 
 def prepare_marker_dir(spark: SparkSession, marker_dir: str) -> None:
-    """Create the (empty) marker folder so its stream can be declared."""
-    spark.createDataFrame([], POSTS).write.mode("overwrite").parquet(marker_dir)
+    """Create the (empty) marker folder, unless it exists, so its stream can be declared."""
+    spark.createDataFrame([], POSTS).write.mode("ignore").parquet(marker_dir)
 
 
 def mark_end_of_input(spark: SparkSession, marker_dir: str) -> None:

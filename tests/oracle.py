@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["posts", "friend_lists", "readings", "train_files", "score_files", "count_files",
+TABLES = ["posts", "friend_lists", "friend_changes", "readings", "train_files", "score_files", "count_files",
           "stop_words", "lemma_forms", "grid_lines"]
 
 
