@@ -85,3 +85,26 @@ def daily_steps(readings: DataFrame) -> DataFrame:
     days = days.withColumn("carried", F.lag("last").over(Window.partitionBy("device_id").orderBy("day")))
     overnight = F.when(F.col("carried").isNotNull(), added("first", "carried")).otherwise(0.0)
     return days.select("device_id", "day", (F.col("inside") + overnight).alias("steps"))
+
+
+def heart_rate_at_steps(readings: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Every usable step reading with the heart rate that its device had last measured.
+
+    Readings count if their first value is a finite number.  The latest heart rate
+    is the one of greatest ``(ts, reading_id)`` not after the step reading; one of
+    the same time counts.  Readings are compared within slices of time, and from slice to slice
+    only the last heart rate is carried on, so no task holds a busy device's history.
+    """
+    value = F.get("values", 0)
+    chosen = (readings.filter(F.col("sensor").isin(*SHOWN_SENSORS) & (F.abs(value) < float("inf")))
+              .select("reading_id", "device_id", "ts", "sensor", value.alias("value")).distinct()
+              .withColumn("slice", F.floor(F.unix_micros("ts") / (slice_seconds * 1_000_000))))
+    rate = F.when(F.col("sensor") == "heart_rate", F.struct("ts", "reading_id", "value"))
+    up_to_now = Window.partitionBy("device_id", "slice").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("device_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (chosen.groupBy("device_id", "slice").agg(F.max(rate).alias("last"))
+               .select("device_id", "slice", F.max("last").over(earlier).alias("carried")))
+    return (chosen.withColumn("rate", F.max(rate).over(up_to_now)).filter(F.col("sensor") == "step_counter")
+            .join(carried, ["device_id", "slice"]).withColumn("rate", F.coalesce("rate", "carried"))
+            .select("reading_id", "device_id", "ts", F.col("value").alias("steps"),
+                    F.col("rate.value").alias("heart_rate"), F.col("rate.ts").alias("heart_rate_ts")))
