@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import hashtags, parent_name
+from feedlens.functions.columns import LETTERS_ONLY, hashtags, parent_name
 from feedlens.operators import classify as nb
-from feedlens.operators import classify_ml, text, trends
+from feedlens.operators import classify_ml, lemmas, text, trends
 from feedlens.operators.ordering import numbered
 from feedlens.session import fresh_dir, materialize
 from feedlens.sources import files
@@ -95,6 +95,21 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
         "path", F.col("pos").cast("int").alias("pos"), "term")
 
 
+def guess_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the corpus with its known lemma and the one guessed from its ending.
+
+    The share of known words whose guess is right is printed.
+    """
+    forms = read_table(spark, data_dir, "lemma_forms")
+    words = (text.token_table(_both(spark, data_dir)).select(F.lower("token").alias("term"))
+             .filter(F.col("term").rlike(LETTERS_ONLY)).groupBy("term").agg(F.count(F.lit(1)).alias("n")))
+    found = materialize(lemmas.guess_lemmas(words, forms), "lemmas")
+    known = found.join(forms.select(F.col("form").alias("term")), "term", "left_semi")
+    right, n = known.agg(F.count(F.when(F.col("guess") == F.col("known"), 1)), F.count(F.lit(1))).first()
+    print(f"lemmas guessed right: {right} of {n} dictionary forms")
+    return found
+
+
 def stopword_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop set built from the raw stop-word lines."""
     stops, _ = _dims(spark, data_dir)

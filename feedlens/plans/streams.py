@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from feedlens.plans import corpus
 from feedlens.session import fresh_dir
 from feedlens.sources.tables import POSTS, READINGS, read_table
-from feedlens.streaming import ingest, runner
+from feedlens.streaming import classifier, ingest, runner
 from feedlens.streaming import trends as st
 
 DRAIN = {"availableNow": True}
@@ -148,6 +148,26 @@ def stream_late_posts(spark: SparkSession, data_dir: str, work: str | None = Non
     return ingest.read_table(spark, table, ingest.ARRIVED_POSTS).filter(F.col("watermark").isNotNull())
 
 
+def naive_bayes_incremental(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The document classifier kept current while labelled files stream in and copies take their place."""
+    work = work or fresh_dir(spark, "classifier-store")
+    classifier.create_store(spark, f"{work}/store")
+    sink = classifier.documents_sink(spark, f"{work}/store", read_table(spark, data_dir, "stop_words"),
+                                     read_table(spark, data_dir, "lemma_forms"))
+    runner.replay(spark, data_dir, "train_files",
+                  lambda files: runner.start(files, f"{work}/checkpoint", sink, "append", DRAIN))
+    return classifier.current_model(spark, f"{work}/store")
+
+
+def frequent_tags_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Ten most frequent tags of every hour, from sketches of bounded size that all batches add to."""
+    work = work or fresh_dir(spark, "frequent-tags")
+    sink = st.sketch_sink(f"{work}/sketches")
+    runner.replay(spark, data_dir, "posts", lambda posts: runner.start(
+        st.stream_tags(posts, "1 hour"), f"{work}/checkpoint", sink, "append", DRAIN))
+    return st.frequent_tags(spark.read.parquet(f"{work}/sketches"))
+
+
 def ingest_readings_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Clean readings table: usable events once each; events without values quarantined."""
     work = work or fresh_dir(spark, "readings-ingest")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import utc_day
-from feedlens.operators import trends
+from feedlens.operators import bursts, spelling, trends
 from feedlens.session import fresh_dir
 from feedlens.sources.sinks import write_and_reload
 from feedlens.sources.tables import read_table
@@ -121,6 +121,16 @@ def heavy_tags_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.heavy_tags(_tags(spark, data_dir), "1 hour", 0.01)
 
 
+def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of hashtags that differ by one character, with how often each is used."""
+    return spelling.spelling_variants(_tags(spark, data_dir).groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
+
+
+def tag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of hours in which a hashtag is used far more than its usual share of the feed."""
+    return bursts.tag_bursts(_tags(spark, data_dir))
+
+
 def late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts arriving more than 10 s behind the newest post seen before them."""
     return trends.late_posts(read_table(spark, data_dir, "posts"), "10 seconds")

@@ -28,6 +28,11 @@ def daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_steps(read_table(spark, data_dir, "readings"))
 
 
+def heart_rate_at_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every step reading with the heart rate that its device had last measured."""
+    return ops.heart_rate_at_steps(read_table(spark, data_dir, "readings"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the same results.
 
@@ -60,3 +65,9 @@ d AS (SELECT *, lag(v) OVER (PARTITION BY device_id ORDER BY ts, reading_id) AS
 SELECT device_id, ts::DATE AS day,
        sum(CASE WHEN p IS NULL THEN 0 WHEN v < p THEN v ELSE v - p END)::DOUBLE AS steps
 FROM d GROUP BY ALL"""
+
+HEART_RATE_AT_STEPS_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, device_id, ts, sensor, "values"[1] AS v FROM readings WHERE isfinite("values"[1])),
+h AS (SELECT device_id, ts, arg_max(v, reading_id) AS v FROM r WHERE sensor = 'heart_rate' GROUP BY ALL)
+SELECT s.reading_id, s.device_id, s.ts, s.v AS steps, h.v AS heart_rate, h.ts AS heart_rate_ts
+FROM r s ASOF LEFT JOIN h ON h.device_id = s.device_id AND h.ts <= s.ts WHERE s.sensor = 'step_counter'"""

@@ -11,7 +11,7 @@ older than the watermark are dropped with their windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import hashtags, utc_day
@@ -19,6 +19,13 @@ from feedlens.operators import trends
 from feedlens.streaming.runner import write_batch
 
 WATERMARK = "10 seconds"
+SKETCH_ITEMS = 4096  # tags that a sketch keeps count of
+
+
+def stream_tags(posts: DataFrame, delay: str = WATERMARK) -> DataFrame:
+    """Tags ``ts, tag`` of a post stream, each post once, without posts more than ``delay`` late."""
+    unique = posts.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["post_id"])
+    return unique.select("ts", F.explode(hashtags(F.col("text"))).alias("tag"))
 
 
 def stream_tag_counts(posts: DataFrame, length: str = "60 seconds", slide: str = "2 seconds",
@@ -28,8 +35,7 @@ def stream_tag_counts(posts: DataFrame, length: str = "60 seconds", slide: str =
     Append mode emits a window once the watermark (newest ``ts`` minus
     ``delay``) passes its end; posts older than the watermark are dropped.
     """
-    unique = posts.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["post_id"])
-    tags = unique.select("ts", F.explode(hashtags(F.col("text"))).alias("tag"))
+    tags = stream_tags(posts, delay)
     # Two chained stateful aggregations: tumbling slide-sized buckets first,
     # then the sliding windows over the buckets' event time, so the sliding
     # fan-out applies to compact bucket counts rather than to every tag.
@@ -40,6 +46,28 @@ def stream_tag_counts(posts: DataFrame, length: str = "60 seconds", slide: str =
                          "tag", F.col("n").cast("bigint").alias("n"))
 
 
+def sketch_sink(table: str, items: int = SKETCH_ITEMS):
+    """``foreachBatch`` callback adding one sketch of the tags for every hour that a batch touches."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.groupBy(F.window("ts", "1 hour")["start"].alias("window_start"))
+        write_batch(hours.agg(F.expr(f"approx_top_k_accumulate(tag, {items})").alias("sketch"),
+                              F.count(F.lit(1)).alias("total")), table, batch_id)
+    return on_batch
+
+
+def frequent_tags(sketches: DataFrame, k: int = 10, items: int = SKETCH_ITEMS) -> DataFrame:
+    """``window_start, rnk, tag, n, total``: the ``k`` most frequent tags of each hour by its merged sketches.
+
+    ``n`` is never too low, and too high by at most 3.5 / ``items`` of ``total``, the hour's
+    occurrences.  Equal counts are ranked by tag.
+    """
+    merged = sketches.groupBy("window_start").agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"), F.sum("total").alias("total"))
+    found = merged.select("window_start", "total", F.explode(F.expr(f"approx_top_k_estimate(sketch, {items})")).alias("found"))
+    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("found.count"), "found.item"))
+    return (found.withColumn("rnk", rank).filter(F.col("rnk") <= k)
+            .select("window_start", "rnk", F.col("found.item").alias("tag"), F.col("found.count").alias("n"), "total"))
+
+
 def counts_sink(table: str):
     """``foreachBatch`` callback appending closed windows' counts, one folder per batch."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -12,6 +12,7 @@ PAIRS = [
     ("latest_readings", wearables.LATEST_READINGS_SQL),
     ("latest_by_sensor", wearables.LATEST_BY_SENSOR_SQL),
     ("daily_steps", wearables.DAILY_STEPS_SQL),
+    ("heart_rate_at_steps", wearables.HEART_RATE_AT_STEPS_SQL),
 ]
 
 
