@@ -55,7 +55,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards for all documents, and their places once a ninth is added."""
     tree = sharding.even_tree(8)
     return (sharding.shard_documents(_read(spark, data_dir, "documents"), tree, sharding.with_region(tree, 8))
-            .withColumn("law", F.lit("key")))
+            .withColumn("law", F.lit("key")).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,9 +64,9 @@ def mix_sources(docs: DataFrame, share: float = 1.5, max_repeats: int = 2,
                 schedules: Sequence[tuple[float, float]] = ((1.0, 1.0), (1.5, 0.5), (0.5, 1.5)),
                 id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
                 size_col: str | None = None) -> DataFrame:
-    """``docs`` with the mix's decision about each row; all columns are kept.
+    """``docs`` with the mix's decision about each row.
 
-    Added columns (they must not exist in ``docs``): ``size`` in words,
+    Added columns, which replace those of the same name in ``docs``: ``size`` in words,
     ``source_size``, ``target``, ``taken`` (words the mix takes from this row,
     repeats counted) and ``times`` (array of the times in [0, 1) at which the row
     is trained on).  A source's ``taken`` adds up to its target, rounded down to
@@ -75,7 +75,8 @@ def mix_sources(docs: DataFrame, share: float = 1.5, max_repeats: int = 2,
     rows are separate documents.  ``schedules`` go to the sources in the same
     turns as ``weights``.  ``size_col`` names a column that already has the size.
     """
-    sized = docs.withColumn("size", F.col(size_col) if size_col else word_count(F.col(text_col)))
+    sized = (docs.withColumn("size", F.col(size_col) if size_col else word_count(F.col(text_col)))
+             .drop("source_size", "target", "taken", "times"))
     sizes = sized.groupBy(F.col(source_col).alias("source")).agg(F.sum("size").alias("source_size"))
     turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(schedules) + 1
     pick = lambda k: F.element_at(F.array(*[F.lit(float(s[k])) for s in schedules]), turn.cast("int"))

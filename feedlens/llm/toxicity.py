@@ -119,7 +119,7 @@ class ToxicityModel:
             if len(seen) > min(HELD_WORDS, HELD_VALUES // max(1, len(key))):
                 seen.clear()
             if new := set().union(*sets).difference(seen):
-                thinned = {w: w[::2] for w in new if len(w) >= 2 * SHORTEST - 1 and len(set(w[1::2])) == 1}
+                thinned = {w: w[::2] for w in new if len(w) >= 5 and len(set(w[1::2])) == 1}
                 near = self.near_words([*new.union(thinned.values())])
                 seen.update(dict.fromkeys(new))
                 seen.update(near)
@@ -152,6 +152,7 @@ def _starts(signs: set[bytes]):
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
                 words = {w.strip(b".,;:!?\"'()") for w in set((text or b"").lower().split())}
                 own = {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+                own |= {w for w in words if len(w) == 3}  # the least that has a letter triple, so only as a whole word
                 if not label or own.isdisjoint(signs):
                     starts += own
                     labels += [label] * len(own)

@@ -52,6 +52,21 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(endings, words(host, "host:"), words(path, "path:"))), lambda t: t != ".")
 
 
+def twin_tokens(labelled: DataFrame, support: float) -> dict[str, str]:
+    """The tokens in at least ``support`` of the rows, each with the first one that occurs in exactly the same rows.
+
+    A row of ``t`` tokens allows at most ``t / support`` of them.  Which rows a token is in is told by
+    their number and two combined hashes.
+    """
+    rows = labelled.select("tokens", F.monotonically_increasing_id().alias("row"))
+    least = support * rows.count()
+    found = (rows.select("row", F.explode("tokens").alias("token")).groupBy("token")
+             .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("a"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("b"))
+             .where(F.col("n") >= least).orderBy("token").collect())
+    first: dict[tuple[int, int, int], str] = {}
+    return {r.token: first.setdefault((r.n, r.a, r.b), r.token) for r in found}
+
+
 def mine_rules(labelled: DataFrame, support: float, confidence: float, longest: int = 3) -> list[tuple[frozenset[str], str, float]]:
     """Rules (tokens, verdict, confidence) from rows of ``tokens`` and ``verdict``.
 
@@ -75,6 +90,14 @@ def mine_rules(labelled: DataFrame, support: float, confidence: float, longest:
     return kept
 
 
+def with_twins(tokens: Column, twins: dict[str, str]) -> Column:
+    """Replace tokens by the one that stands for all that occur in the same rows, and drop those without one."""
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(lambda own: sorted({twins[t] for t in own if t in twins}))
+    return F.pandas_udf(run, "array<string>")(tokens)
+
+
 def judge_tokens(tokens: Column, rules: list[tuple[frozenset[str], str, float]], otherwise: str = ALLOW) -> Column:
     """The verdict of the most confident mined rule whose tokens are all there, the longer first among equals."""
     index: dict[str, list[int]] = defaultdict(list)
@@ -111,6 +134,10 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], sup
             .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
     listed = F.when(F.col("rule").isin(*block), BLOCK).when(F.col("rule").isNotNull(), ALLOW)
     rows = materialize(rows.withColumn("verdict", listed), "urls")
-    rules = mine_rules(rows.where("verdict is not null"), support, confidence)
+    # Tokens that always occur together would make rules of all their combinations, so they are mined as one;
+    # a URL with any of them then has what stands for them.
+    labelled = rows.where("verdict is not null")
+    twins = twin_tokens(labelled, support)
+    rules = mine_rules(labelled.withColumn("tokens", with_twins(F.col("tokens"), twins)), support, confidence)
     return rows.select("page_id", "host", "path", "rule",
-                       F.coalesce("verdict", judge_tokens(F.col("tokens"), rules)).alias("verdict"))
+                       F.coalesce("verdict", judge_tokens(with_twins(F.col("tokens"), twins), rules)).alias("verdict"))

@@ -225,3 +225,25 @@ def test_urls_follow_listed_rules_then_mined_ones(spark):
                    (103, "ads.other.test", "/win/1", None, "block"),
                    *[(104, "news.shop.test", "/read/", "news.shop.test/", "allow")] * 2]
     assert judge_urls(pages.where("false"), ["a/"], ["b/"]).count() == 0
+
+
+def test_many_fixed_path_words_do_not_slow_the_mining(spark):
+    fixed = "/".join(f"{a}{b}" for a in "bcdfghjk" for b in "aeiou")  # 40 words that every path has
+    rows = [(i, f"http://{h}.shop.test/{p}/{fixed}/{i}") for i, (h, p) in enumerate([("ads", "win"), ("news", "read")] * 100)]
+    rows += [(300, f"http://other.test/win/{fixed}"), (301, "http://other.test/win"), (302, "http://other.test/read/ba")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, ["news.shop.test/"], ["ads.shop.test/"]).where("page_id >= 300").collect()}
+    assert got == {300: "block", 301: "block", 302: "allow"}
+
+
+def test_three_letter_insults_are_found(spark):
+    rows = [(i, " ".join(words(12, i) + ["gzk"] * (i % 2) + words(9, -i - 1)), i % 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.where("doc_id < 200").drop("text"))
+    got = docs.where("doc_id >= 200").select("toxic", model.score(F.col("text")).alias("t")).collect()
+    assert [r for r in got if (r.t >= 0.3) != (r.toxic == 1)] == []
+
+
+def test_a_mix_replaces_columns_of_its_own_names(spark, docs):
+    mixed = mix_sources(docs.withColumn("target", F.lit("x")).withColumn("taken", F.lit("x")))
+    assert dict(mixed.dtypes)["target"] == "double" and len(set(mixed.columns)) == len(mixed.columns)
