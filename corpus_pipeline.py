@@ -2,8 +2,8 @@
 
 Each stage is a function of (spark, docs, data_dir), where ``docs`` is the table
 that the stage before kept and ``data_dir`` the folder with the tables
-``documents`` and ``labels``.  All stages but the last return the columns of
-``documents``.
+``documents`` and ``labels``.  ``docs`` is read from Parquet files.  All stages but
+the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -35,9 +35,14 @@ def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates, and one row of repeated ones."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep one document of every group of near duplicates.
+
+    Rows get numbers of their own, so texts that share an id are judged one by one.
+    """
+    row = "_" + max(docs.columns, key=len)  # longer than all names there are
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    dropped = near_duplicates(rows, id_col=row).where("not kept").select(F.col("doc_id").alias(row))
+    return rows.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,9 +52,10 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, in the order that the mix gave."""
+    """Token ids of every document; ``part`` and ``row`` give the order that the mix wrote them in."""
     tokens = byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return docs.select("doc_id", "source", byte_bpe.encoder(spark, tokens)(F.col("text")).alias("ids"))
+    return docs.select(F.col("_metadata.file_name").alias("part"), F.col("_metadata.row_index").alias("row"),
+                       "doc_id", "source", byte_bpe.encoder(spark, tokens)(F.col("text")).alias("ids"))
 
 
 STAGES = [("quality", good_quality), ("toxicity", not_toxic), ("near duplicates", one_of_each),
