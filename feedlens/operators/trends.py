@@ -150,7 +150,7 @@ def window_summary(tags: DataFrame, length: str | int = "60 seconds",
     windows; no per-window distinct over post ids is needed.
     """
     length_us, slide_us = parse_duration(length), parse_duration(slide)
-    per_tag = window_counts(tags, length, slide).groupBy("window_end").agg(
+    per_tag = window_counts(tags, length, slide, spread=True).groupBy("window_end").agg(
         F.count(F.lit(1)).alias("total"))
     bucket = (F.floor(_micros(F.col("ts")) / slide_us) * slide_us).alias("b")
     per_bucket = tags.groupBy(bucket).agg(F.count(F.lit(1)).alias("occ"),

@@ -49,8 +49,8 @@ def whole_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (_train(spark, data_dir).select("path", F.lit("train").alias("split"), "text")
             .unionByName(_score(spark, data_dir).select("path", F.lit("score").alias("split"), "text")))
     root = fresh_dir(spark, "corpus-files")
-    files.write_whole_files(rows, root, extra=["split"])
-    return files.read_written_files(spark, root, extra=["split"]).select("path", "split", "text")
+    parts = files.write_whole_files(rows, root, extra=["split"])
+    return files.read_written_files(spark, root, extra=["split"], parts=parts).select("path", "split", "text")
 
 
 def label_from_path(spark: SparkSession, data_dir: str) -> DataFrame:

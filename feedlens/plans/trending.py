@@ -67,7 +67,7 @@ def trending_tags_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_counts_60s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag's count in every 60 s window sliding by 2 s."""
-    return trends.window_counts(_tags(spark, data_dir), "60 seconds", "2 seconds") \
+    return trends.window_counts(_tags(spark, data_dir), "60 seconds", "2 seconds", spread=True) \
         .select("window_end", "tag", "n")
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # On a local disk, write no checksum file beside each file; other file systems have none.
 NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# Characters of a path in one folder's name: escaped or outside ASCII, they can take four bytes each.
+NAME_LENGTH = 60
 # Cut points between count records: after ")\n" when "(digits,#" follows.
 RECORD_BREAK = r"(?<=\)\n)(?=\([0-9]+,#)"
 # One record: "(" count "," tag ")"; the tag runs to the last ")".
@@ -46,25 +48,35 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     return df.select(F.regexp_replace(decoded, r"^file:", "").alias("path"), "text")
 
 
-def write_whole_files(rows: DataFrame, root: str, extra: Sequence[str] = ()) -> None:
+def _path_columns(parts: int) -> list[str]:
+    return ["path", *[f"path_{i}" for i in range(1, parts)]]
+
+
+def write_whole_files(rows: DataFrame, root: str, extra: Sequence[str] = ()) -> int:
     """Write each ``(path, text)`` row as its own file below ``root``.
 
-    The path becomes a partition folder; the text writer ends each file with
-    one newline, which :func:`read_written_files` removes again.  Extra
-    columns are partition levels above the path.
+    The path becomes partition folders, a long one several, as file systems bound
+    the length of a name; the result is how many, for :func:`read_written_files`.
+    The text writer ends each file with one newline, which reading removes again.
+    Extra columns are partition levels above the path.
     """
-    cols = [*extra, "path"]
-    (rows.select(*cols, "text").repartition(*cols)
+    longest = rows.agg(F.max(F.length("path"))).first()[0] or 1
+    names = _path_columns(-(-longest // NAME_LENGTH))
+    pieces = [F.substring("path", i * NAME_LENGTH + 1, NAME_LENGTH).alias(n) for i, n in enumerate(names)]
+    cols = [*extra, *names]
+    (rows.select(*extra, *[F.nullif(p, F.lit("")).alias(n) for p, n in zip(pieces, names, strict=True)], "text").repartition(*cols)
      .write.mode("overwrite").partitionBy(*cols).text(root))
+    return len(names)
 
 
-def read_written_files(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
+def read_written_files(spark: SparkSession, root: str, extra: Sequence[str] = (), parts: int = 1) -> DataFrame:
     """Read back what :func:`write_whole_files` wrote: ``path, <extra>, text``."""
+    names = _path_columns(parts)
     fields = [T.StructField("value", T.StringType())]
-    fields += [T.StructField(c, T.StringType()) for c in [*extra, "path"]]
+    fields += [T.StructField(c, T.StringType()) for c in [*extra, *names]]
     df = spark.read.schema(T.StructType(fields)).text(root, wholetext=True)
     body = F.expr("substring(value, 1, length(value) - 1)")
-    return df.select("path", *extra, body.alias("text"))
+    return df.select(F.concat_ws("", *names).alias("path"), *extra, body.alias("text"))
 
 
 def parse_count_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:

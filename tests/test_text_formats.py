@@ -72,3 +72,13 @@ def test_friend_lists_survive_as_lines(spark, sf0001):
     rows = read_table(spark, sf0001, "friend_lists").collect()
     lists = sorted((r.user_id, [f for f in r.friends or [] if f is not None]) for r in rows)
     assert sorted((r.user_id, r.friends) for r in adjacency_scan(spark, sf0001).collect()) == lists
+
+
+def test_files_keep_long_paths(spark):
+    from feedlens.session import fresh_dir
+    from feedlens.sources.files import read_written_files, write_whole_files
+    paths = ["/a/b", "/corpus/train/" + "long name, " * 30 + "é😀=%/x", "/" + "😀" * 130, "/" + "=" * 59, "/" + "=" * 60]
+    rows = spark.createDataFrame([(p, f"text\n{i}\n") for i, p in enumerate(paths)], "path string, text string")
+    root = fresh_dir(spark, "long-paths")
+    back = read_written_files(spark, root, parts=write_whole_files(rows, root))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
