@@ -2,15 +2,18 @@
 
 The tokens are lower-cased words and one end per text.  The model predicts one
 of ``OUTPUTS`` symbols from the two symbols before: the most frequent words have
-symbols of their own, all others share symbols by their first letters, and
-within a shared symbol a word's probability follows from its count.  So every
-token has a normalised probability, and the counts of all words are used.
+symbols of their own, all others share symbols by their first letters.
+Within a shared symbol the model predicts the word itself: each of the ``LISTED``
+most frequent words has a vector, which raises or lowers the share that its count
+gives it by the symbol before.  Rarer words keep the share of their counts.  So
+the learnt words grow with the corpus up to that list, every token has a
+normalised probability, and the counts of all words are used.
 
 A symbol's score is a product of its vector with the sum of the two context
 vectors, plus a bias.  Each partition trains its own copy by noise-contrastive
 estimation over all its texts, and the copies are averaged by their tokens.  For
-scoring, the normalising sums of all pairs of context symbols are worked out
-once by matrix products.
+scoring, the normalising sums of all context symbols are worked out once by
+matrix products.
 
 Counts of the ``LISTED`` most frequent words are broadcast; the counts of all
 others are joined in by word.
@@ -30,6 +33,8 @@ from feedlens.session import materialize
 
 OUTPUTS, SHARED, LISTED = 512, 64, 100_000
 SIZE, NOISE, BATCH, RATE = 16, 64, 4096, 0.08
+WORD_NOISE, WORD_BATCH, WORD_RATE = 2, 1 << 14, 0.3
+SYMBOL_CELLS = 3 * OUTPUTS * SIZE + OUTPUTS  # of the model of symbols; those of the words come after them
 HELD_WORDS = 300_000
 END = b""  # no word is empty, so this stands for the end of a text
 
@@ -70,6 +75,11 @@ class Listed:
         self.own = self.symbol >= 0
         self.symbol[:-1] = [s if s >= 0 else shared_symbol(w) for s, (w, _) in zip(self.symbol, words, strict=False)]
         self.count = np.array([n for _, n in words] + [0], np.float64)
+        # The words that share symbols, by symbol, and where each symbol's words start.
+        shared = np.flatnonzero(~self.own[:-1])
+        self.sharing = shared[np.argsort(self.symbol[shared], kind="stable")]
+        self.weight = self.count[self.sharing] + 0.5
+        self.filled, self.starts = np.unique(self.symbol[self.sharing], return_index=True)
 
     def places(self, words: list[bytes]) -> np.ndarray:
         """The place of each word in the list, -1 for others."""
@@ -91,17 +101,33 @@ def contexts(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return one, two
 
 
+def _climb(values: np.ndarray, state: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
+    """One Adagrad step for the rows of a matrix; slopes of the same row add up."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    slopes, rows = np.add.reduceat(slopes[order], first), rows[first]
+    state[rows] += (slopes * slopes).mean(1)
+    values[rows] += WORD_RATE * slopes / np.sqrt(state[rows])[:, None]
+
+
 class Model:
-    """Parameters of the log-bilinear model, as one flat array."""
+    """Parameters of the log-bilinear model, as one flat array.
+
+    ``mass`` holds the smoothed count of each symbol.
+    """
 
-    def __init__(self, unigram: np.ndarray, flat: np.ndarray | None = None):
-        self.unigram = unigram
+    def __init__(self, listed: Listed, mass: np.ndarray, flat: np.ndarray | None = None):
+        self.listed, self.mass, self.unigram = listed, mass, mass / mass.sum()
         if flat is None:
-            start = np.random.default_rng(3).normal(0, 0.1, 3 * OUTPUTS * SIZE)
-            flat = np.concatenate([start, np.log(unigram)])
+            random = np.random.default_rng(3)
+            flat = np.concatenate([random.normal(0, 0.1, 3 * OUTPUTS * SIZE), np.log(self.unigram),
+                                   random.normal(0, 0.5, OUTPUTS * SIZE), np.zeros(len(listed.count) * SIZE)])
         self.flat = flat.astype(np.float64)
         self.near, self.far, self.word = self.flat[:3 * OUTPUTS * SIZE].reshape(3, OUTPUTS, SIZE)
-        self.bias = self.flat[3 * OUTPUTS * SIZE:]
+        self.bias = self.flat[3 * OUTPUTS * SIZE:SYMBOL_CELLS]
+        rows = self.flat[SYMBOL_CELLS:].reshape(-1, SIZE)
+        self.before, self.vectors = rows[:OUTPUTS], rows[OUTPUTS:]
 
     def train(self, word: np.ndarray, one: np.ndarray, two: np.ndarray, state: np.ndarray, random: np.random.Generator) -> None:
         """One pass over the tokens; each batch shares its noise symbols.  ``state`` holds Adagrad's sums."""
@@ -127,6 +153,46 @@ class Model:
                 step += slope * slope
                 value += RATE * slope / np.sqrt(step + 1e-8)
 
+    def train_words(self, places: np.ndarray, one: np.ndarray, state: np.ndarray, random: np.random.Generator) -> None:
+        """One pass over listed words that share symbols; each has noise words of its own symbol, drawn by their counts."""
+        listed = self.listed
+        upto = np.concatenate([[0.0], np.cumsum(listed.weight)])
+        ends = np.append(listed.starts[1:], len(listed.sharing))
+        for at in range(0, len(places), WORD_BATCH):
+            w, a = places[at:at + WORD_BATCH], one[at:at + WORD_BATCH]
+            own = np.searchsorted(listed.filled, listed.symbol[w])
+            low, high = upto[listed.starts[own]][:, None], upto[ends[own]][:, None]
+            drawn = np.searchsorted(upto, low + random.random((len(w), WORD_NOISE)) * (high - low), "right") - 1
+            every = np.column_stack([w, listed.sharing[np.minimum(drawn, ends[own][:, None] - 1)]])
+            context, vectors = self.before[a], self.vectors[every]
+            slope = -1 / (1 + WORD_NOISE * np.exp(-np.clip(np.einsum("nks,ns->nk", vectors, context), -30, 30)))
+            slope[:, 0] += 1
+            pull = np.einsum("nk,nks->ns", slope, vectors)
+            _climb(self.vectors, state[OUTPUTS:], every.ravel(), (slope[:, :, None] * context[:, None]).reshape(-1, SIZE))
+            _climb(self.before, state[:OUTPUTS], a, pull)
+
+    def word_sums(self) -> np.ndarray:
+        """For each symbol before and each symbol the log10 of the sum that normalises the words sharing it."""
+        found = np.tile(self.mass, (OUTPUTS, 1))
+        listed = self.listed
+        for i in range(0, OUTPUTS if len(listed.sharing) else 0, 16):
+            change = np.expm1(self.before[i:i + 16] @ self.vectors[listed.sharing].T) * listed.weight
+            found[i:i + 16, listed.filled] += np.add.reduceat(change, listed.starts, axis=1)
+        return np.log10(found)
+
+    def log_probabilities(self, places: np.ndarray, symbols: np.ndarray, one: np.ndarray, two: np.ndarray,
+                          sums: np.ndarray, word_sums: np.ndarray) -> np.ndarray:
+        """Log10 probabilities of tokens after two symbols; for words not listed (place -1) without the factor of their count."""
+        found = np.empty(len(symbols))
+        log_count = np.log10(self.listed.count + 0.5)
+        log_count[-1] = 0
+        for at in range(0, len(symbols), 1 << 16):
+            w, s, a, b = (x[at:at + (1 << 16)] for x in (places, symbols, one, two))
+            symbol = ((self.near[a] + self.far[b]) * self.word[s]).sum(1) + self.bias[s] - sums[a, b]
+            inside = log_count[w] + (self.before[a] * self.vectors[w]).sum(1) / np.log(10) - word_sums[a, s]
+            found[at:at + (1 << 16)] = symbol / np.log(10) + np.where(self.listed.own[w], 0.0, inside)
+        return found
+
     def log_sums(self) -> np.ndarray:
         """For each pair of context symbols the logarithm of the sum that normalises its scores."""
         found = np.empty((OUTPUTS, OUTPUTS))
@@ -188,47 +254,52 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         mass[i] = n + 0.5
         mass[shared_symbol(word)] -= n + 0.5
     mass = np.maximum(mass, 0.5)
-    unigram = mass / mass.sum()
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, state, random, seen = Model(unigram), np.full(3 * OUTPUTS * SIZE + OUTPUTS, 1.0), np.random.default_rng(5), 0
+        known = listed.value
+        model, random = Model(known, mass), np.random.default_rng(5)
+        state, word_state = np.full(SYMBOL_CELLS, 1.0), np.full(OUTPUTS + len(known.count), 1.0)
+        seen, uses = 0, np.zeros(len(known.count))
         for batch in batches:
-            for *_, symbols, ends in _tokens(batch, listed.value):
-                model.train(symbols, *contexts(symbols, ends), state, random)
+            for _, _, _, places, symbols, ends in _tokens(batch, known):
+                one, two = contexts(symbols, ends)
+                model.train(symbols, one, two, state, random)
+                sharing = np.flatnonzero(~known.own[places] & (places >= 0))
+                model.train_words(places[sharing], one[sharing], word_state, random)
+                uses += np.bincount(places[sharing], minlength=len(uses))
                 seen += len(symbols)
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(model.flat))), pa.array(model.flat * seen),
-                                              pa.array(np.full(len(model.flat), float(seen)))], ["cell", "value", "seen"])
-
-    cells = (texts(training).mapInArrow(trained, "cell long, value double, seen double").groupBy("cell")
-             .agg(F.sum("value") / F.sum("seen")).collect())
-    flat = Model(unigram).flat
-    for cell, value in cells:
-        flat[cell] = value
-    model = Model(unigram, flat)
-    shared = spark.sparkContext.broadcast((flat, model.log_sums()))
+            rows = model.flat.reshape(-1, SIZE)
+            weight = np.concatenate([np.full(len(rows) - len(uses), float(seen)), uses])
+            held = np.flatnonzero(weight)
+            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(weight[held]), *map(pa.array, rows[held].T)],
+                                             ["row", "seen", *cells])
+
+    # Every row of parameters is averaged by how often the copies trained it.
+    cells = [f"v{k}" for k in range(SIZE)]
+    rows = (texts(training).mapInArrow(trained, "row long, seen double, " + ", ".join(f"{c} double" for c in cells)).groupBy("row")
+            .agg(*[(F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).cast("float").alias(c) for c in cells]).toArrow())
+    flat = Model(listed.value, mass).flat.astype(np.float32)
+    flat.reshape(-1, SIZE)[rows.column("row").to_numpy()] = np.column_stack([rows.column(c).to_numpy() for c in cells])
+    model = Model(listed.value, mass, flat)
+    shared = spark.sparkContext.broadcast((flat, model.log_sums(), model.word_sums()))
     log_all = np.log10(total + 0.5 * (distinct + 1))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (flat, sums) = listed.value, shared.value
-        model = Model(unigram, flat)
+        known, (flat, *sums) = listed.value, shared.value
+        model = Model(known, mass, flat)
         log_count = np.log10(known.count + 0.5)
         log_count[-1] = 0  # joined in later
-        log_mass = np.log10(mass)
         for batch in batches:
             columns = [[] for _ in range(5)]
             for first, last, words, places, symbols, ends in _tokens(batch, known):
                 one, two = contexts(symbols, ends)
-                neural = np.empty(len(symbols))
-                for at in range(0, len(symbols), 1 << 16):
-                    s, a, b = symbols[at:at + (1 << 16)], one[at:at + (1 << 16)], two[at:at + (1 << 16)]
-                    neural[at:at + (1 << 16)] = (((model.near[a] + model.far[b]) * model.word[s]).sum(1) + model.bias[s] - sums[a, b]) / np.log(10)
-                inside = np.where(known.own[places], 0.0, log_count[places] - log_mass[symbols])
+                neural = model.log_probabilities(places, symbols, one, two, *sums)
                 starts = np.concatenate([[0], ends[:-1] + 1])
                 columns[0] += (ends + 1 - starts).tolist()
                 columns[1] += np.add.reduceat((known.count[places] > 0).astype(np.int64), starts).tolist()
                 columns[2] += np.add.reduceat(log_count[places] - log_all, starts).tolist()
-                columns[3] += np.add.reduceat(neural + inside, starts).tolist()
+                columns[3] += np.add.reduceat(neural, starts).tolist()
                 rare = np.flatnonzero(places < 0)
                 cuts = np.searchsorted(rare, np.append(starts, len(words)))
                 columns[4] += [[words[i] for i in rare[cuts[k]:cuts[k + 1]]] for k in range(last - first)]

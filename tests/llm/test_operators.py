@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import byte_bpe, sharding
 from feedlens.llm.bm25_search import search
-from feedlens.llm.language_model import score_texts
+from feedlens.llm.language_model import OUTPUTS, Listed, Model, score_texts
 from feedlens.llm.near_dedup import near_duplicates
 from feedlens.llm.quality import fit_quality
 from feedlens.llm.source_mix import mix_sources, training_order
@@ -200,6 +200,43 @@ def test_language_model_counts_and_normalises(docs, none):
     assert score_texts(docs, none).count() == len(rows)
 
 
+def test_probabilities_of_all_words_add_up_to_one():
+    words = [(b"", 50), *[(f"{'abcdefgh'[i % 8]}{i}".encode(), 1 + 9000 // (i + 1)) for i in range(3000)]]
+    listed = Listed(words)
+    own = listed.symbol[:-1][listed.own[:-1]]
+    shared = np.setdiff1d(np.arange(OUTPUTS), own)
+    mass = np.zeros(OUTPUTS)
+    np.add.at(mass, listed.symbol[:-1], listed.count[:-1] + 0.5)
+    mass[shared] += 2.5  # words that aren't listed
+    model = Model(listed, mass)
+    model.flat[:] = np.random.default_rng(1).normal(0, 0.4, len(model.flat))
+    model.vectors[-1] = 0
+    sums, word_sums = model.log_sums(), model.word_sums()
+    places = np.concatenate([np.arange(len(words)), np.full(len(shared), -1)])
+    symbols = np.concatenate([listed.symbol[:-1], shared])
+    times = np.where(places < 0, 2.5, 1)
+    for one, two in [(0, 0), (3, 500), (511, 20)]:
+        logs = model.log_probabilities(places, symbols, np.full(len(places), one), np.full(len(places), two), sums, word_sums)
+        assert (times * 10 ** logs).sum() == pytest.approx(1)
+
+
+def test_words_outside_the_most_frequent_are_learnt(spark):
+    """Each of 1,600 rare words follows one of eight frequent ones only; their first letters are the same."""
+    draw = random.Random(4)
+
+    def text(shift=0):
+        picks = [draw.randrange(1600) for _ in range(60)]
+        return " ".join(f"lead{(j + shift) % 8} tail{j}" for j in picks)
+    filler = " ".join(f"common{i}" for i in range(450))
+    training = spark.createDataFrame([(i, text()) for i in range(1500)] + [(-i, filler) for i in range(1, 120)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, text(i % 2)) for i in range(100)], "doc_id long, text string")
+    rows = score_texts(docs, training).collect()
+    fitting = [r for r in rows if r.doc_id % 2 == 0]
+    assert all(r.score > r.base_score for r in fitting)
+    per_token = lambda rs: sum(r.score for r in rs) / sum(r.n_tokens for r in rs)
+    assert per_token(fitting) > per_token([r for r in rows if r.doc_id % 2]) + 0.1
+
+
 def test_search_matches_brute_force(docs, none):
     bags = {i: Counter((t or "").encode().lower().split()) for i, t in enumerate(texts())}
     frequency = Counter(w for b in bags.values() for w in b)
