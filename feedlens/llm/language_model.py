@@ -33,7 +33,7 @@ from feedlens.session import materialize
 
 OUTPUTS, SHARED, LISTED = 512, 64, 100_000
 SIZE, NOISE, BATCH, RATE = 16, 64, 4096, 0.08
-WORD_NOISE, WORD_BATCH, WORD_RATE = 2, 1 << 14, 0.3
+WORD_NOISE, WORD_BATCH, WORD_RATE = 8, 1 << 14, 0.3
 SYMBOL_CELLS = 3 * OUTPUTS * SIZE + OUTPUTS  # of the model of symbols; those of the words come after them
 HELD_WORDS = 300_000
 END = b""  # no word is empty, so this stands for the end of a text
@@ -101,6 +101,15 @@ def contexts(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return one, two
 
 
+def _chance(scores: np.ndarray) -> np.ndarray:
+    """The logistic function of the scores, in place: new arrays of this size cost more than the sums."""
+    scores *= 0.5
+    np.tanh(scores, out=scores)
+    scores += 1
+    scores *= 0.5
+    return scores
+
+
 def _climb(values: np.ndarray, state: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
     """One Adagrad step for the rows of a matrix; slopes of the same row add up."""
     order = np.argsort(rows, kind="stable")
@@ -114,7 +123,8 @@ def _climb(values: np.ndarray, state: np.ndarray, rows: np.ndarray, slopes: np.n
 class Model:
     """Parameters of the log-bilinear model, as one flat array.
 
-    ``mass`` holds the smoothed count of each symbol.
+    ``mass`` holds the smoothed count of each symbol.  A new model is trained in
+    single precision; one made from given parameters computes in double precision.
     """
 
     def __init__(self, listed: Listed, mass: np.ndarray, flat: np.ndarray | None = None):
@@ -122,8 +132,10 @@ class Model:
         if flat is None:
             random = np.random.default_rng(3)
             flat = np.concatenate([random.normal(0, 0.1, 3 * OUTPUTS * SIZE), np.log(self.unigram),
-                                   random.normal(0, 0.5, OUTPUTS * SIZE), np.zeros(len(listed.count) * SIZE)])
-        self.flat = flat.astype(np.float64)
+                                   random.normal(0, 0.5, OUTPUTS * SIZE), np.zeros(len(listed.count) * SIZE)]).astype(np.float32)
+        else:
+            flat = flat.astype(np.float64)
+        self.flat = flat
         self.near, self.far, self.word = self.flat[:3 * OUTPUTS * SIZE].reshape(3, OUTPUTS, SIZE)
         self.bias = self.flat[3 * OUTPUTS * SIZE:SYMBOL_CELLS]
         rows = self.flat[SYMBOL_CELLS:].reshape(-1, SIZE)
@@ -131,17 +143,20 @@ class Model:
 
     def train(self, word: np.ndarray, one: np.ndarray, two: np.ndarray, state: np.ndarray, random: np.random.Generator) -> None:
         """One pass over the tokens; each batch shares its noise symbols.  ``state`` holds Adagrad's sums."""
-        log_noise = np.log(self.unigram * NOISE)
+        log_noise = np.log(self.unigram * NOISE).astype(np.float32)
         steps = state[:3 * OUTPUTS * SIZE].reshape(3, OUTPUTS, SIZE)
+        scores = np.empty((BATCH, NOISE), np.float32)
         for at in range(0, len(word), BATCH):
             w, a, b = word[at:at + BATCH], one[at:at + BATCH], two[at:at + BATCH]
             noise = random.choice(OUTPUTS, NOISE, p=self.unigram)
             context = self.near[a] + self.far[b]
-            true = 1 / (1 + np.exp(np.clip((context * self.word[w]).sum(1) + self.bias[w] - log_noise[w], -30, 30)))
-            false = -1 / (1 + np.exp(-np.clip(context @ self.word[noise].T + self.bias[noise] - log_noise[noise], -30, 30)))
+            true = _chance(log_noise[w] - self.bias[w] - np.einsum("ns,ns->n", context, self.word[w]))
+            false = np.matmul(context, self.word[noise].T, out=scores[:len(w)])
+            false += self.bias[noise] - log_noise[noise]
+            np.negative(_chance(false), out=false)
             pull = true[:, None] * self.word[w] + false @ self.word[noise]
             push = true[:, None] * context
-            gradient = np.zeros((3, OUTPUTS, SIZE))
+            gradient = np.zeros((3, OUTPUTS, SIZE), np.float32)
             for k in range(SIZE):
                 gradient[0, :, k] = np.bincount(a, pull[:, k], OUTPUTS)
                 gradient[1, :, k] = np.bincount(b, pull[:, k], OUTPUTS)
@@ -154,21 +169,32 @@ class Model:
                 value += RATE * slope / np.sqrt(step + 1e-8)
 
     def train_words(self, places: np.ndarray, one: np.ndarray, state: np.ndarray, random: np.random.Generator) -> None:
-        """One pass over listed words that share symbols; each has noise words of its own symbol, drawn by their counts."""
+        """One pass over listed words that share symbols.
+
+        In each batch the words of a symbol share noise words, drawn from that symbol by their counts.
+        """
         listed = self.listed
         upto = np.concatenate([[0.0], np.cumsum(listed.weight)])
-        ends = np.append(listed.starts[1:], len(listed.sharing))
+        bounds, log_noise = np.append(listed.starts, len(listed.sharing)), float(np.log(WORD_NOISE))
         for at in range(0, len(places), WORD_BATCH):
             w, a = places[at:at + WORD_BATCH], one[at:at + WORD_BATCH]
-            own = np.searchsorted(listed.filled, listed.symbol[w])
-            low, high = upto[listed.starts[own]][:, None], upto[ends[own]][:, None]
-            drawn = np.searchsorted(upto, low + random.random((len(w), WORD_NOISE)) * (high - low), "right") - 1
-            every = np.column_stack([w, listed.sharing[np.minimum(drawn, ends[own][:, None] - 1)]])
-            context, vectors = self.before[a], self.vectors[every]
-            slope = -1 / (1 + WORD_NOISE * np.exp(-np.clip(np.einsum("nks,ns->nk", vectors, context), -30, 30)))
-            slope[:, 0] += 1
-            pull = np.einsum("nk,nks->ns", slope, vectors)
-            _climb(self.vectors, state[OUTPUTS:], every.ravel(), (slope[:, :, None] * context[:, None]).reshape(-1, SIZE))
+            order = np.argsort(listed.symbol[w].astype(np.int16), kind="stable")
+            w, a = w[order], a[order]
+            cuts = np.searchsorted(listed.symbol[w], np.append(listed.filled, OUTPUTS))
+            context, vectors = self.before[a], self.vectors[w]
+            true = _chance(log_noise - np.einsum("ns,ns->n", context, vectors))
+            push, pull = true[:, None] * context, true[:, None] * vectors
+            noise, repelled = [], []
+            for k in np.flatnonzero(np.diff(cuts)):
+                own = slice(cuts[k], cuts[k + 1])
+                low, high = bounds[k], bounds[k + 1]
+                drawn = np.searchsorted(upto, upto[low] + random.random(WORD_NOISE) * (upto[high] - upto[low]), "right") - 1
+                noise.append(listed.sharing[np.minimum(drawn, high - 1)])
+                others = self.vectors[noise[-1]]
+                false = -_chance(context[own] @ others.T - log_noise)
+                pull[own] += false @ others
+                repelled.append(false.T @ context[own])
+            _climb(self.vectors, state[OUTPUTS:], np.concatenate([w, *noise]), np.concatenate([push, *repelled]))
             _climb(self.before, state[:OUTPUTS], a, pull)
 
     def word_sums(self) -> np.ndarray:
@@ -186,11 +212,12 @@ class Model:
         found = np.empty(len(symbols))
         log_count = np.log10(self.listed.count + 0.5)
         log_count[-1] = 0
-        for at in range(0, len(symbols), 1 << 16):
-            w, s, a, b = (x[at:at + (1 << 16)] for x in (places, symbols, one, two))
-            symbol = ((self.near[a] + self.far[b]) * self.word[s]).sum(1) + self.bias[s] - sums[a, b]
-            inside = log_count[w] + (self.before[a] * self.vectors[w]).sum(1) / np.log(10) - word_sums[a, s]
-            found[at:at + (1 << 16)] = symbol / np.log(10) + np.where(self.listed.own[w], 0.0, inside)
+        product = lambda x, y: np.einsum("ns,ns->n", x, y)
+        for at in range(0, len(symbols), 1 << 12):
+            w, s, a, b = (x[at:at + (1 << 12)] for x in (places, symbols, one, two))
+            symbol = product(self.near[a] + self.far[b], self.word[s]) + self.bias[s] - sums[a, b]
+            inside = log_count[w] + product(self.before[a], self.vectors[w]) / np.log(10) - word_sums[a, s]
+            found[at:at + (1 << 12)] = symbol / np.log(10) + np.where(self.listed.own[w], 0.0, inside)
         return found
 
     def log_sums(self) -> np.ndarray:
@@ -258,7 +285,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = listed.value
         model, random = Model(known, mass), np.random.default_rng(5)
-        state, word_state = np.full(SYMBOL_CELLS, 1.0), np.full(OUTPUTS + len(known.count), 1.0)
+        state, word_state = np.ones(SYMBOL_CELLS, np.float32), np.ones(OUTPUTS + len(known.count), np.float32)
         seen, uses = 0, np.zeros(len(known.count))
         for batch in batches:
             for _, _, _, places, symbols, ends in _tokens(batch, known):
@@ -277,7 +304,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 
     # Every row of parameters is averaged by how often the copies trained it.
     cells = [f"v{k}" for k in range(SIZE)]
-    rows = (texts(training).mapInArrow(trained, "row long, seen double, " + ", ".join(f"{c} double" for c in cells)).groupBy("row")
+    rows = (texts(training).mapInArrow(trained, "row long, seen double, " + ", ".join(f"{c} float" for c in cells)).groupBy("row")
             .agg(*[(F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).cast("float").alias(c) for c in cells]).toArrow())
     flat = Model(listed.value, mass).flat.astype(np.float32)
     flat.reshape(-1, SIZE)[rows.column("row").to_numpy()] = np.column_stack([rows.column(c).to_numpy() for c in cells])
