@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import utc_day
-from feedlens.operators import bursts, spelling, trends
+from feedlens.operators import bursts, spelling, spread, trends
 from feedlens.session import fresh_dir
 from feedlens.sources.sinks import write_and_reload
 from feedlens.sources.tables import read_table
@@ -131,6 +131,11 @@ def tag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.tag_bursts(_tags(spark, data_dir))
 
 
+def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hashtag the ten others that share the largest part of its posts."""
+    return spread.related_tags(_tags(spark, data_dir))
+
+
 def late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts arriving more than 10 s behind the newest post seen before them."""
     return trends.late_posts(read_table(spark, data_dir, "posts"), "10 seconds")
@@ -207,6 +212,14 @@ SELECT to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS window_start, tag,
        count(*) AS n, count(DISTINCT post_id) AS posts, count(DISTINCT user_id) AS users
 FROM occ GROUP BY ALL"""
 
+RELATED_TAGS_SQL = "WITH " + _TAGS_CTE.format(where="") + """,
+d AS (SELECT DISTINCT post_id, tag FROM occ),
+u AS (SELECT tag, count(*) AS n FROM d GROUP BY tag),
+b AS (SELECT x.tag, y.tag AS related, count(*) AS n_both FROM d x JOIN d y USING (post_id) WHERE x.tag <> y.tag GROUP BY ALL),
+s AS (SELECT b.*, n_both / (u.n + v.n - n_both) AS similarity FROM b JOIN u USING (tag) JOIN u v ON v.tag = b.related),
+r AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, related) AS rnk FROM s)
+SELECT tag, rnk::INT AS rnk, related, n_both, similarity FROM r WHERE rnk <= 10"""
+
 LATE_POSTS_SQL = """
 WITH o AS (SELECT post_id, ts, row_number() OVER () AS r FROM posts),
 m AS (SELECT post_id, ts, r,

@@ -20,6 +20,7 @@ PAIRS = [
     ("digest_report", trending.DIGEST_REPORT_SQL),
     ("digest_compact", trending.DIGEST_COMPACT_SQL),
     ("hourly_tag_counts", trending.HOURLY_TAG_COUNTS_SQL),
+    ("related_tags", trending.RELATED_TAGS_SQL),
     ("late_posts", trending.LATE_POSTS_SQL),
 ]
 
