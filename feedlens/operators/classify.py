@@ -31,8 +31,6 @@ from feedlens.operators.text import sized_broadcast
 
 FEATURE_WIDTH = 1 << 20
 SMOOTHING = 1.0
-# Class tables up to this many rows are broadcast; larger ones are joined by a shuffle.
-MAX_CLASSES = 100_000
 
 
 def label_dictionary(train_docs: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def label_dictionary(train_docs: DataFrame) -> DataFrame:
 
 def encode_labels(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Attach ``label_id`` by label; a label missing from the dictionary fails the job."""
-    ids = sized_broadcast(dictionary.select("label", "label_id"), MAX_CLASSES)
+    ids = sized_broadcast(dictionary.select("label", "label_id"))
     joined = docs.join(ids, "label", "left")
     checked = F.when(F.col("label_id").isNull(),
                      F.raise_error(F.concat(F.lit("unknown label: "), F.col("label"))).cast("int")
@@ -55,7 +53,7 @@ def encode_labels(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def decode_labels(predictions: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Attach the label name of each predicted ``label_id``."""
-    names = sized_broadcast(dictionary.select("label_id", "label"), MAX_CLASSES)
+    names = sized_broadcast(dictionary.select("label_id", "label"))
     return predictions.join(names, "label_id")
 
 
@@ -110,7 +108,7 @@ def fit_naive_bayes(weights: DataFrame, labels: DataFrame, dictionary: DataFrame
         vocab = weights.select("term").distinct()
         grid = vocab.select("term", F.explode(F.array(*[F.lit(i) for i in ids])).alias("label_id"))
         seen = grid.join(s, ["label_id", "term"], "left")
-    rows = (seen.join(sized_broadcast(per_class, MAX_CLASSES), "label_id")
+    rows = (seen.join(sized_broadcast(per_class), "label_id")
             .select("label_id", "label", "term", "prior",
                     F.log((F.coalesce("s", F.lit(0.0)) + smoothing) / F.col("denom")).alias("theta")))
     absent = per_class.select("label_id", "label", F.lit(None).cast("string").alias("term"), "prior",

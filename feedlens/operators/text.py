@@ -10,7 +10,7 @@ column expression or a join:
 4. drop stop words (anti join).
 
 Both dictionaries are small dimension tables; they are broadcast only after
-their row count has been checked against a bound, and joined by a shuffle
+their size in bytes has been checked against a bound, and joined by a shuffle
 otherwise.
 """
 
@@ -24,13 +24,15 @@ from feedlens.functions.columns import (LETTERS_ONLY, file_name, is_hidden_name,
 
 # Unicode White_Space characters, used to split stop-word lines.
 WHITE_SPACE = r"\t\n\x0B\f\r\x85\p{Z}"
-# Dimension tables up to this many rows are broadcast to the join.
-BROADCAST_ROWS = 2_000_000
+# Dimension tables up to this many bytes, as text, are broadcast to the join.
+BROADCAST_BYTES = 64 << 20
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven small enough."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only when the table is proven small enough; each value counts 8 bytes besides its text."""
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8 for c in df.columns]
+    size = df.agg(F.sum(sum(sizes, F.lit(0).cast("long")))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def visible_files(files: DataFrame) -> DataFrame:
