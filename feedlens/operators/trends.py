@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import hashtags, parse_duration, utc_day, words
+from feedlens.operators.ordering import ranked
 
 
 def unique_posts(posts: DataFrame) -> DataFrame:
@@ -135,8 +136,14 @@ def top_tags(counts: DataFrame, k: int = 10, with_total: bool = True) -> DataFra
     return top.join(window_totals(counts), "window_end") if with_total else top
 
 
-def sort_counts(counts: DataFrame) -> DataFrame:
-    """Every tag of every window with its 1-based position in the ranking."""
+def sort_counts(counts: DataFrame, spread: bool = False) -> DataFrame:
+    """Every tag of every window with its 1-based position in the ranking.
+
+    Each window is sorted in one task, which suits the few tags of a stream's
+    closed windows; ``spread`` sorts a window in as many tasks as its size needs.
+    """
+    if spread:
+        return ranked(counts, "window_end", [F.desc("n"), F.asc("tag")], "pos")
     return counts.withColumn("pos", F.row_number().over(_rank_spec()))
 
 
