@@ -18,6 +18,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,6 +181,18 @@ class Encoder:
 _encoders: dict[int, Encoder] = {}
 
 
+def _worker_encoder(shared: Broadcast[list[bytes]], split: str) -> Encoder:
+    """This worker process's encoder, built by its first task and kept for the next ones.
+
+    Tasks import this function, so they see one dictionary; what a task's own function refers to is copied for every task.
+    """
+    name = hash((len(shared.value), shared.value[-1], split))
+    if name not in _encoders:
+        _encoders.clear()
+        _encoders[name] = Encoder(shared.value, split)
+    return _encoders[name]
+
+
 def _lists(raw: list[bytes], kind: pa.DataType, width: int) -> pa.Array:
     offsets = np.cumsum([0, *[len(x) // width for x in raw]], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(raw), np.int32), kind))
@@ -191,13 +204,10 @@ def encoder(spark: SparkSession, tokens: list[bytes], split: str = SPLIT) -> Cal
     Whole texts are encoded, without special tokens.  A null or empty text has no
     tokens.  The vocabulary is broadcast; it has a fixed size of a few MB.
     """
-    shared, name = spark.sparkContext.broadcast(tokens), hash((len(tokens), tokens[-1], split))
+    shared = spark.sparkContext.broadcast(tokens)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = _encoders.get(name)
-        if own is None:
-            _encoders.clear()
-            own = _encoders[name] = Encoder(shared.value, split)
+        own = _worker_encoder(shared, split)
         for texts in batches:
             yield _lists([own.encode(x.as_py() or "") for x in texts], pa.int32(), 4)
 

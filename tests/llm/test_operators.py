@@ -284,3 +284,12 @@ def test_three_letter_insults_are_found(spark):
 def test_a_mix_replaces_columns_of_its_own_names(spark, docs):
     mixed = mix_sources(docs.withColumn("target", F.lit("x")).withColumn("taken", F.lit("x")))
     assert dict(mixed.dtypes)["target"] == "double" and len(set(mixed.columns)) == len(mixed.columns)
+
+
+def test_tasks_of_one_worker_share_an_encoder(spark):
+    shared = spark.sparkContext.broadcast([bytes([b]) for b in range(256)])
+
+    def used(_):
+        yield os.getpid(), id(byte_bpe._worker_encoder(shared, byte_bpe.SPLIT))
+    found = set(spark.sparkContext.parallelize(range(32), 32).mapPartitions(used).collect())
+    assert len(found) == len({pid for pid, _ in found})
