@@ -55,6 +55,11 @@ class Encoder:
         self.found.make_automaton()
         self.shorter: dict[int, int | None] = {}
 
+    def forget(self) -> None:
+        """Free the memory of words and pairs seen so far."""
+        for seen in (self.words, self.older, self.pieces, self.pairs):
+            seen.clear()
+
     def merged(self, data: bytes) -> list[int]:
         """The encoding by its definition: join the pair of lowest rank, again and again."""
         rank_of, none = self.ranks.get, len(self.tokens)
@@ -210,6 +215,7 @@ def encoder(spark: SparkSession, tokens: list[bytes], split: str = SPLIT) -> Cal
         own = _worker_encoder(shared, split)
         for texts in batches:
             yield _lists([own.encode(x.as_py() or "") for x in texts], pa.int32(), 4)
+        own.forget()  # an idle worker keeps the vocabulary alone
 
     return F.arrow_udf(run, "array<int>")
 
