@@ -1,11 +1,14 @@
 """Exact top-k search by BM25 with block-max pruning, per shard.
 
-The documents are dealt to shards.  A task builds one shard's inverted index:
-for each term the documents with it and, for each block of documents, the
-greatest term weight.  A query adds up those block maxima into an upper bound
-for every block, scores blocks from the highest bound down, and stops when no
-bound can reach its k-th best score.  Word statistics are those of the whole
-table, so scores of different shards compare and their best k merge exactly.
+The documents are dealt to shards.  A task builds one shard's inverted index,
+with documents of like length in one block.  Queries are packed into groups, and
+every group meets every index once, without a copy of either on disk.
+
+Words that many documents hold lie in a matrix, from which each block's greatest
+weights give an upper bound for all documents of the block.  Rarer words are added
+up from their postings.  Only blocks whose bound reaches a query's k-th best score
+so far are scored.  Word statistics are those of the whole table, so scores of
+different shards compare and their best k merge exactly.
 """
 
 from __future__ import annotations
@@ -20,7 +23,15 @@ from pyspark.sql import functions as F
 from feedlens.llm.word_hashes import U64, word_hashes
 from feedlens.session import materialize
 
-SHARD_DOCS, BLOCK, STEP, HELD = 16384, 64, 16, 1_000_000
+# Most documents and usual number of words of a shard; most queries of a group, and those searched at once.
+SHARD_DOCS, SHARD_WORDS, GROUP, AT_ONCE = 4096, 2_000_000, 2048, 64
+# Partitions of indexes: a query's best k are merged from so many lists.
+PARTS = 32
+BLOCK = 64
+# Words that a larger share of a shard's documents hold lie in its matrix.
+COMMON = 0.05
+# Sums in single precision are off by a smaller share than this.
+SLACK = 1e-3
 
 
 def _terms(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -53,59 +64,77 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.concatenate([np.empty(0, U64), *found]).view(np.int64))], ["query_id", "term"])
 
 
+def _packed(name: str, number: int, arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row that holds a number and whole arrays as binary values."""
+    values = [pa.array([np.ascontiguousarray(a).tobytes()], pa.binary()) for a in arrays.values()]
+    return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), *values], [name, *arrays])
+
+
+def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All queries of a partition: their distinct terms with weights, and each query's places among those."""
+    ids, sizes, terms, idf = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, U64)], [np.empty(0, np.float32)]
+    group = 0
+    for batch in batches:
+        group = batch.column("group")[0].as_py() if batch.num_rows else group
+        ids.append(batch.column("query_id").to_numpy())
+        sizes.append(batch.column("terms").value_lengths().to_numpy())
+        terms.append(batch.column("terms").flatten().to_numpy().view(U64))
+        idf.append(batch.column("idf").flatten().to_numpy())
+    known, first, places = np.unique(np.concatenate(terms), return_index=True, return_inverse=True)
+    if len(known):
+        yield _packed("group", group, {"queries": np.concatenate(ids), "sizes": np.concatenate(sizes), "known": known,
+                       "idf": np.concatenate(idf)[first], "places": places.astype(np.int32)})
+
+
 class Shard:
     """The inverted index of one shard."""
 
-    def __init__(self, ids: np.ndarray, texts: Iterator[bytes], mean_length: float, k1: float, b: float):
-        self.ids = ids
-        terms, docs, weights = [], [], []
-        for i, text in enumerate(texts):
-            own, n = np.unique(word_hashes([text])[0], return_counts=True)
-            terms.append(own)
-            docs.append(np.full(len(own), i, np.int32))
-            weights.append((n * (k1 + 1) / (n + k1 * (1 - b + b * n.sum() / mean_length))).astype(np.float32))
-        every, docs, weights = np.concatenate(terms), np.concatenate(docs), np.concatenate(weights)
-        order = np.argsort(every, kind="stable")
-        every, self.docs, self.weights = every[order], docs[order], weights[order]
-        self.terms, self.starts = np.unique(every, return_index=True)
-        self.starts = np.append(self.starts, len(every))
-        # A run is a term's postings in one block of documents.
-        term = np.repeat(np.arange(len(self.terms)), np.diff(self.starts))
-        new = np.ones(len(every), bool)
-        new[1:] = (term[1:] != term[:-1]) | (self.docs[1:] // BLOCK != self.docs[:-1] // BLOCK)
-        self.runs = np.flatnonzero(new)
-        self.most = np.maximum.reduceat(self.weights, self.runs) if len(every) else self.weights
-        self.block = self.docs[self.runs] // BLOCK
-        self.first_run = np.searchsorted(self.runs, self.starts)
-        self.runs = np.append(self.runs, len(every))
-
-    def search(self, terms: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best k documents that share a term with the query."""
-        at = np.searchsorted(self.terms, terms)
-        here = np.flatnonzero(self.terms[np.minimum(at, len(self.terms) - 1)] == terms) if len(self.terms) else at[:0]
-        at, idf = at[here], idf[here]
-        runs, factor = _ranges(self.first_run[at], self.first_run[at + 1]), np.repeat(idf, self.first_run[at + 1] - self.first_run[at])
-        blocks = self.block[runs]
-        bound = np.bincount(blocks, factor * self.most[runs], minlength=1)
-        order = np.argsort(-bound, kind="stable")
-        order = order[bound[order] > 0]
-        rank = np.empty(len(bound), np.int64)
-        rank[order] = np.arange(len(order))
-        best_ids, best = np.empty(0, np.int64), np.empty(0)
-        by_rank = np.argsort(rank[blocks], kind="stable") if len(blocks) else blocks
-        cuts = np.searchsorted(rank[blocks][by_rank], np.arange(0, len(order) + STEP, STEP))
-        for step in range(0, len(order), STEP):
-            if len(best) == k and bound[order[step]] * (1 + 1e-6) < best[-1]:
-                break
-            own = by_rank[cuts[step // STEP]:cuts[step // STEP + 1]]
-            start, end = self.runs[runs[own]], self.runs[runs[own] + 1]
-            postings = _ranges(start, end)
-            score = np.bincount(self.docs[postings], np.repeat(factor[own], end - start) * self.weights[postings])
-            found = np.flatnonzero(score)
-            best_ids, best = np.concatenate([best_ids, self.ids[found]]), np.concatenate([best, score[found].round(6)])
-            top = np.lexsort((best_ids, -best))[:k]
-            best_ids, best = best_ids[top], best[top]
-        return best_ids, best
+    def __init__(self, ids: np.ndarray, terms: np.ndarray, starts: np.ndarray, docs: np.ndarray, weights: np.ndarray):
+        self.ids, self.terms, self.starts, self.docs, self.weights = ids, terms, starts, docs, weights
+        sizes = np.diff(starts)
+        common = np.flatnonzero(sizes > COMMON * len(ids))
+        self.column = np.full(len(terms), -1)
+        self.column[common] = np.arange(len(common))
+        postings = _ranges(starts[common], starts[common + 1])
+        self.matrix = np.zeros((len(ids), len(common)), np.float32)
+        self.matrix[docs[postings], np.repeat(np.arange(len(common)), sizes[common])] = weights[postings]
+        self.blocks = np.arange(0, len(ids), BLOCK)
+        self.most = np.maximum.reduceat(self.matrix, self.blocks)
+
+    def search(self, owner: np.ndarray, at: np.ndarray, idf: np.ndarray, best_ids: np.ndarray, best: np.ndarray) -> None:
+        """Improve the best documents of some queries, a row each, of which ``owner`` has the terms ``at``."""
+        (n, k), docs = best.shape, len(self.ids)
+        rare = self.column[at] < 0
+        start, end = self.starts[at[rare]], self.starts[at[rare] + 1]
+        postings = _ranges(start, end)
+        score = np.bincount(np.repeat(owner[rare] * docs, end - start) + self.docs[postings],
+                            np.repeat(idf[rare], end - start) * self.weights[postings], n * docs).reshape(n, docs)
+        asked = np.zeros((n, self.matrix.shape[1]), np.float32)
+        asked[owner[~rare], self.column[at[~rare]]] = idf[~rare]
+        bound = np.maximum.reduceat(score, self.blocks, axis=1) + asked @ self.most.T
+        least = best[:, -1].copy()
+        few = np.flatnonzero(np.isinf(least)) if docs >= k else []
+        if len(few):
+            least[few] = np.partition(score[few], -k)[:, -k]
+        live = (bound > 0) & (bound * (1 + SLACK) >= least[:, None])
+        total = np.zeros((n, docs), np.float32)
+        for block in np.flatnonzero(live.any(0)):
+            rows, own = np.flatnonzero(live[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+            total[rows, own] = score[rows, own] + asked[rows] @ self.matrix[own].T
+        if len(few):
+            least[few] = np.partition(total[few], -k)[:, -k]
+        row, doc = np.nonzero((total > 0) & (total >= least[:, None] * (1 - SLACK)))
+        exact = score[row, doc]
+        for i in range(0, len(row), SHARD_DOCS):
+            part = slice(i, i + SHARD_DOCS)
+            exact[part] += np.einsum("ij,ij->i", asked[row[part]], self.matrix[doc[part]], dtype=np.float64)
+        old = np.nonzero(np.isfinite(best))
+        row, found, exact = np.append(old[0], row), np.append(best_ids[old], self.ids[doc]), np.append(best[old], exact.round(6))
+        order = np.lexsort((found, -exact, row))
+        row = row[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        top = rank < k
+        best_ids[row[top], rank[top]], best[row[top], rank[top]] = found[order][top], exact[order][top]
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -127,42 +156,65 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b:
     docs, queries = plain(docs), plain(queries)
     total, words = docs.agg(F.count("*"), F.sum(F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)))).first()
     mean_length = max(1.0, (words or 0) / max(1, total))
-    shards = max(1, -(-total // SHARD_DOCS))
+    shards = max(1, -(-total // SHARD_DOCS), -(-(words or 0) // SHARD_WORDS))
     terms = queries.mapInArrow(_query_terms, "query_id long, term long").distinct()
     known = docs.select("text").mapInArrow(_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     idf = F.log1p((F.lit(total) - F.col("n") + 0.5) / (F.col("n") + 0.5)).cast("float")
     asked = materialize(terms.join(known, "term").groupBy("query_id")
                         .agg(F.sort_array(F.collect_list(F.struct("term", idf.alias("idf")))).alias("terms"))
                         .select("query_id", F.col("terms.term").alias("terms"), F.col("terms.idf").alias("idf")), "queries")
-    none = F.lit(None)
-    rows = (docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("kind"),
-                        F.col("doc_id").alias("id"), "text", none.cast("array<bigint>").alias("terms"), none.cast("array<float>").alias("idf"))
-            .union(asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), F.lit(1), "query_id", none.cast("binary"), "terms", "idf")))
+    groups, parts = max(1, -(-asked.count() // GROUP)), min(shards, PARTS)
 
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, ids, texts, index = None, [], [], None
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, ids, terms, weights = 0, [], [], []
         for batch in batches:
-            out: list[tuple[int, np.ndarray, np.ndarray]] = []
-            for shard, kind, key, text, own, idf in zip(*[batch.column(i) for i in range(6)], strict=True):
-                if (shard := shard.as_py()) != current:
-                    current, ids, texts, index = shard, [], [], None
-                if not kind.as_py():
-                    ids.append(key.as_py())
-                    texts.append(text.as_py() or b"")
-                    continue
-                if index is None:
-                    index = Shard(np.array(ids, np.int64), iter(texts), mean_length, k1, b) if ids else None
-                    texts = []
-                if index:
-                    found = index.search(own.values.to_numpy().view(U64), idf.values.to_numpy().astype(np.float64), k)
-                    out.append((key.as_py(), *found))
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat([o[0] for o in out], [len(o[1]) for o in out])), pa.array(np.concatenate([o[1] for o in out])),
-                     pa.array(np.concatenate([o[2] for o in out]))], ["query_id", "doc_id", "score"])
+            shard = batch.column("shard")[0].as_py() if batch.num_rows else shard
+            for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                own, n = np.unique(word_hashes([text.as_py() or b""])[0], return_counts=True)
+                if len(own):
+                    ids.append(key)
+                    terms.append(own)
+                    weights.append((n * (k1 + 1) / (n + k1 * (1 - b + b * n.sum() / mean_length))).astype(np.float32))
+        if ids:
+            sizes = np.array([len(t) for t in terms])
+            order = np.argsort(sizes, kind="stable")
+            every = np.concatenate([terms[i] for i in order])
+            by_term = np.argsort(every, kind="stable")
+            known, starts = np.unique(every[by_term], return_index=True)
+            yield _packed("shard", shard, {"ids": np.array(ids, np.int64)[order], "terms": known, "starts": np.append(starts, len(every)),
+                           "docs": np.repeat(np.arange(len(ids), dtype=np.int32), sizes[order])[by_term],
+                           "weights": np.concatenate([weights[i] for i in order])[by_term]})
 
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for i in range(batch.num_rows):
+                array = lambda name, kind, batch=batch, i=i: np.frombuffer(batch.column(name)[i].as_buffer(), kind)
+                index = Shard(array("ids", np.int64), array("terms", U64), array("starts", np.int64), array("docs", np.int32), array("weights", np.float32))
+                ids, sizes, known, idf, places = (array("queries", np.int64), array("sizes", np.int64), array("known", U64),
+                                                  array("idf", np.float32), array("places", np.int32))
+                _, best_ids, scores = best.setdefault(batch.column("group")[i].as_py(), (ids.copy(), np.zeros((len(ids), k), np.int64), np.full((len(ids), k), -np.inf)))
+                at = np.minimum(np.searchsorted(index.terms, known), len(index.terms) - 1)
+                at[index.terms[at] != known] = -1
+                starts = np.append(0, np.cumsum(sizes))
+                for first in range(0, len(ids), AT_ONCE):
+                    some = slice(first, first + AT_ONCE)
+                    own = places[starts[first]:starts[min(first + AT_ONCE, len(ids))]]
+                    here = at[own] >= 0
+                    index.search(np.repeat(np.arange(len(ids[some])), sizes[some])[here], at[own][here], idf[own][here].astype(np.float64), best_ids[some], scores[some])
+        for ids, best_ids, scores in best.values():
+            row, place = np.nonzero(np.isfinite(scores))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(best_ids[row, place]), pa.array(scores[row, place])], ["query_id", "doc_id", "score"])
+
+    dealt = lambda n, *keys: F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int")
+    indexes = (docs.withColumn("shard", dealt(shards, "doc_id", "text")).repartitionById(shards, "shard")
+               .mapInArrow(indexed, "shard int, ids binary, terms binary, starts binary, docs binary, weights binary")
+               .repartitionById(parts, F.pmod("shard", F.lit(parts))))
+    packed = (asked.withColumn("group", dealt(groups, "query_id")).repartitionById(groups, "group")
+              .mapInArrow(_pack_queries, "group int, queries binary, sizes binary, known binary, idf binary, places binary")
+              .repartitionById(groups, "group"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return (rows.repartition(shards, "shard").sortWithinPartitions("shard", "kind")
+    return (indexes.hint("shuffle_replicate_nl").crossJoin(packed)
             .mapInArrow(searched, "query_id long, doc_id long, score double")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "doc_id", "score"))

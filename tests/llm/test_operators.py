@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.llm import byte_bpe, sharding
+from feedlens.llm import bm25_search, byte_bpe, sharding
 from feedlens.llm.bm25_search import search
 from feedlens.llm.language_model import OUTPUTS, Listed, Model, score_texts
 from feedlens.llm.near_dedup import near_duplicates
@@ -252,6 +252,18 @@ def test_search_matches_brute_force(docs, none):
     assert search(none, none).count() == 0
 
 
+def test_queries_and_indexes_are_stored_once_however_many_meet(spark, docs, monkeypatch):
+    rows = lambda: sorted(map(tuple, search(docs, docs, k=5).collect()))
+    whole = rows()
+    monkeypatch.setattr(bm25_search, "SHARD_DOCS", 40)
+    monkeypatch.setattr(bm25_search, "GROUP", 30)
+    monkeypatch.setattr(bm25_search, "PARTS", 3)
+    assert rows() == whole
+    found = search(docs, docs, k=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate explode" not in plan
+
+
 def test_urls_follow_listed_rules_then_mined_ones(spark):
     rows = [(i, f"http://{h}.shop.test/{p}/{i}") for i, (h, p) in enumerate([("ads", "win"), ("news", "read")] * 40)]
     rows += [(100, None), (101, "no scheme"), (102, "HTTP://A.News.SHOP.test"), (103, "http://ads.other.test/win/1?x=/"),
