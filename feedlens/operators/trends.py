@@ -9,7 +9,8 @@ Design for scale:
   counted per ``(bucket, tag)`` (map-side partial aggregation, then one
   shuffle), and only those compact counts are fanned out to the
   ``length / slide`` windows that cover the bucket and summed.  The raw rows
-  are never multiplied by the window fan-out.
+  are never multiplied by the window fan-out, and neither is what is shuffled:
+  the buckets of a span of many windows meet before they are fanned out.
 * Top-k per window uses ``row_number`` with a limit, which Spark executes as
   a ``WindowGroupLimit`` on both sides of the shuffle; the distinct-tag total
   is a separate aggregate over the same shuffled counts, joined back on
@@ -80,6 +81,10 @@ def _covering_ends(bucket_us: Column, slide_us: int, fan_out: int) -> Column:
     return F.explode(F.sequence(first, last, F.lit(slide_us).cast("bigint"))).alias("end_us")
 
 
+# Window lengths in a span of time whose buckets meet in one place, and the parts that its tags are dealt to.
+SPAN, SLICES = 10, 8
+
+
 def window_counts(tags: DataFrame, length: str | int = "60 seconds",
                   slide: str | int = "2 seconds", spread: bool = False) -> DataFrame:
     """Occurrences of every tag in every epoch-aligned sliding window.
@@ -100,17 +105,37 @@ def window_counts(tags: DataFrame, length: str | int = "60 seconds",
     buckets = (tags
                .select((F.floor(_micros(F.col("ts")) / slide_us) * slide_us).alias("b"), "tag")
                .groupBy("b", "tag").agg(F.count(F.lit(1)).alias("c")))
+    if spread:
+        return _spread_counts(buckets, length_us, slide_us)
     ends = buckets.select(_covering_ends(F.col("b"), slide_us, fan_out), "tag", "c")
     # Clustered by window end, a full ranking needs no further shuffle.
     # (Partial aggregation would not help here: neighbouring buckets of a tag
     # sit in different partitions.)
     clustered = ends.select(F.timestamp_micros("end_us").alias("window_end"), "tag", "c") \
-                    .repartition("window_end", *["tag"] * spread)
+                    .repartition("window_end")
     counts = clustered.groupBy("window_end", "tag").agg(F.sum("c").cast("bigint").alias("n"))
     return counts.select((F.col("window_end") - F.expr(f"make_dt_interval(0, 0, 0, {length_us / 1e6})"))
                          .alias("window_start"), "window_end", "tag", "n")
 
 
+def _spread_counts(buckets: DataFrame, length_us: int, slide_us: int) -> DataFrame:
+    """Window counts from counts ``c`` per bucket ``b`` and tag, fanned out only after the shuffle.
+
+    A bucket goes to the span that its windows end in, or to both if they end in two.
+    """
+    span_us = length_us * SPAN
+    first, last = F.col("b") + slide_us, F.col("b") + length_us
+    spans = F.sequence(F.floor(first / span_us), F.floor(last / span_us))
+    dealt = (buckets.select(F.explode(spans).alias("span"), F.pmod(F.xxhash64("tag"), F.lit(SLICES)).alias("slice"), "b", "tag", "c")
+             .repartition("span", "slice"))
+    ends = F.sequence(F.greatest(first, F.col("span") * span_us), F.least(last, (F.col("span") + 1) * span_us - slide_us),
+                      F.lit(slide_us).cast("bigint"))
+    counts = (dealt.select("span", "slice", F.explode(ends).alias("end_us"), "tag", "c")
+              .groupBy("span", "slice", "end_us", "tag").agg(F.sum("c").cast("bigint").alias("n")))
+    return counts.select(F.timestamp_micros(F.col("end_us") - length_us).alias("window_start"),
+                         F.timestamp_micros("end_us").alias("window_end"), "tag", "n")
+
+
 def _rank_spec() -> Window:
     return Window.partitionBy("window_end").orderBy(F.desc("n"), F.asc("tag"))
 
