@@ -91,7 +91,7 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _window_counts_30s(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = read_table(spark, data_dir, "posts")
     counts = trends.window_counts(trends.tag_occurrences(posts), "30 seconds", "2 seconds", spread=True)
-    return trends.sort_counts(counts, spread=True)
+    return trends.sort_counts(counts.drop("window_start"), spread=True)
 
 
 def window_counts_text_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,13 +74,13 @@ def window_counts_60s(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_counts_30s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag's count and position in every 30 s window sliding by 2 s."""
     counts = trends.window_counts(_tags(spark, data_dir), "30 seconds", "2 seconds", spread=True)
-    return trends.sort_counts(counts, spread=True).select("window_end", "pos", "tag", "n")
+    return trends.sort_counts(counts.drop("window_start"), spread=True).select("window_end", "pos", "tag", "n")
 
 
 def sort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full ranking of every 60 s window, before the top-ten cut."""
     counts = trends.window_counts(_tags(spark, data_dir), "60 seconds", "2 seconds", spread=True)
-    return trends.sort_counts(counts, spread=True).select("window_end", "pos", "tag", "n")
+    return trends.sort_counts(counts.drop("window_start"), spread=True).select("window_end", "pos", "tag", "n")
 
 
 def top_tags_30s(spark: SparkSession, data_dir: str) -> DataFrame:
