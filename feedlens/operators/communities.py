@@ -11,7 +11,8 @@ Design for scale:
 * Once moves no longer pay, each community becomes one node and the search goes on
   with the far smaller graph of communities.
 * Each step is a written table.  Only its modularity and its number of possible
-  moves reach the driver.
+  moves reach the driver: tables of nodes are joined by shuffles, since broadcasts
+  pass through the driver and the many steps would add them up.
 """
 
 from __future__ import annotations
@@ -41,17 +42,17 @@ def friend_communities(users: DataFrame, friends: DataFrame) -> DataFrame:
         if split is None:
             break
         names = split.groupBy("community").agg(F.min("node").alias("name"), F.sum("degree").alias("degree"))
-        named = materialize(split.drop("degree").join(names, "community"), "communities")
+        named = materialize(split.drop("degree").join(names.hint("merge"), "community"), "communities")
         nodes = named.select(F.col("name").alias("node"), "degree").distinct()
-        members = materialize(members.withColumnRenamed("community", "node").join(named, "node")
+        members = materialize(members.withColumnRenamed("community", "node").join(named.hint("merge"), "node")
                               .select("user_id", F.col("name").alias("community")), "members")
         end = lambda side: named.select(F.col("node").alias(side), F.col("name").alias(f"name_{side}"))
-        pairs = materialize(pairs.join(end("a"), "a").join(end("b"), "b")
+        pairs = materialize(pairs.join(end("a").hint("merge"), "a").join(end("b").hint("merge"), "b")
                             .groupBy(F.least("name_a", "name_b").alias("a"), F.greatest("name_a", "name_b").alias("b"))
                             .agg(F.sum("weight").alias("weight")), "community-links")
         inside += pairs.where("a = b").agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
         pairs = pairs.where("a <> b")
-    return (users.select("user_id").distinct().join(members, "user_id", "left")
+    return (users.select("user_id").distinct().join(members.hint("merge"), "user_id", "left")
             .select("user_id", F.coalesce("community", "user_id").alias("community_id")))
 
 
@@ -61,7 +62,7 @@ def _best_split(pairs: DataFrame, nodes: DataFrame, total: int, inside: int, ste
     ``inside`` counts the friendships within nodes; ``step`` numbers the draws of who may move.
     """
     links = pairs.select(F.col("a").alias("node"), F.col("b").alias("other"), "weight").union(pairs.select("b", "a", "weight"))
-    links = materialize(links.join(nodes, "node"), "links")
+    links = materialize(links.join(nodes.hint("merge"), "node"), "links")
     state = nodes.withColumn("community", F.col("node"))
     best = single = kept = None
     idle = 0
@@ -83,13 +84,13 @@ def _best_split(pairs: DataFrame, nodes: DataFrame, total: int, inside: int, ste
 def _moves(links: DataFrame, state: DataFrame, total: int, step: int) -> DataFrame:
     """Each node's community, its weight of links there (``own``), whether it ``wants`` another, and its ``next`` one."""
     totals = state.groupBy("community").agg(F.sum("degree").alias("total"))
-    near = (links.join(state.select(F.col("node").alias("other"), "community"), "other")
+    near = (links.join(state.select(F.col("node").alias("other"), "community").hint("merge"), "other")
             .select("node", "degree", "community", "weight", F.lit(False).alias("here"))
             .union(state.select("node", "degree", "community", F.lit(0).cast("bigint"), F.lit(True)))
             .groupBy("node", "degree", "community").agg(F.sum("weight").alias("weight"), F.max("here").alias("here")))
     others = F.col("total") - F.when(F.col("here"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * others / (2.0 * total)
-    choice = (near.join(totals, "community").withColumn("gain", gain).groupBy("node", "degree")
+    choice = (near.join(totals.hint("merge"), "community").withColumn("gain", gain).groupBy("node", "degree")
               .agg(F.max(F.struct("gain", (-F.col("community")).alias("minus"))).alias("best"),
                    F.max(F.when(F.col("here"), F.struct("gain", "community", "weight"))).alias("now")))
     wants = F.col("best.gain") > F.col("now.gain") + 1e-9
@@ -101,7 +102,7 @@ def _moves(links: DataFrame, state: DataFrame, total: int, step: int) -> DataFra
 def modularity(communities: DataFrame, friends: DataFrame) -> float:
     """Modularity of a split ``user_id, community_id`` of the friendships ``user_a, user_b``; 0 without any."""
     end = lambda side: communities.select(F.col("user_id").alias(f"user_{side}"), F.col("community_id").alias(side))
-    ends = friends.join(end("a"), "user_a").join(end("b"), "user_b")
+    ends = friends.join(end("a").hint("merge"), "user_a").join(end("b").hint("merge"), "user_b")
     sums = (ends.select(F.explode(F.array("a", "b")).alias("community"), (F.col("a") == F.col("b")).cast("bigint").alias("inside"))
             .groupBy("community").agg(F.count(F.lit(1)).alias("degree"), F.sum("inside").alias("inside")))
     total, inside, squares = sums.agg(F.sum("degree"), F.sum("inside"), F.sum(F.col("degree").cast("double") ** 2)).first()

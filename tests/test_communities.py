@@ -79,3 +79,11 @@ def test_nobody_has_friends(spark):
     found = communities.friend_communities(users, none)
     assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 2)]
     assert communities.modularity(found, none) == 0
+
+
+def test_steps_send_no_tables_through_the_driver(spark):
+    links = spark.createDataFrame([(1, 2, 1, 1), (2, 1, 1, 1)], "node long, other long, weight long, degree long")
+    state = spark.createDataFrame([(1, 1, 1), (2, 1, 2)], "node long, degree long, community long")
+    moves = communities._moves(links, state, 1, 0)
+    moves.collect()
+    assert "Broadcast" not in moves._jdf.queryExecution().executedPlan().toString()
