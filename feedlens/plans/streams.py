@@ -53,16 +53,17 @@ def run_window_job(spark: SparkSession, data_dir: str, name: str, length: str, m
     work = work or fresh_dir(spark, name)
     marker, checkpoint = f"{work}/marker", f"{work}/checkpoint"
     runner.prepare_marker_dir(spark, marker)
-    on_batch = make_sink(work)
+    windows = st.ClosedWindows(spark, f"{work}/buckets", length, "2 seconds", make_sink(work))
 
     def start(posts: DataFrame):
-        counts = st.stream_tag_counts(runner.with_end_marker(spark, posts, marker), length, "2 seconds")
-        return runner.start(counts, checkpoint, on_batch, "append", trigger or DRAIN, None)
+        buckets = st.stream_buckets(runner.with_end_marker(spark, posts, marker), "2 seconds")
+        return runner.start(buckets, checkpoint, windows, "append", trigger or DRAIN, None)
 
     runner.replay(spark, data_dir, "posts", start)
     if not more:
         runner.mark_end_of_input(spark, marker)
         runner.replay(spark, data_dir, "posts", start)
+        windows.finish()
     return work
 
 

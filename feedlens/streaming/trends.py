@@ -1,9 +1,10 @@
 """Streaming hashtag windows: counts, rankings, digests, snapshots, predictions.
 
 The stateful part is one plan: a 10 s event-time watermark, de-duplication
-of re-delivered ``post_id`` within the watermark, and a windowed count in
-append mode.  Each window is emitted exactly once, in the micro-batch after
-the watermark passes its end, so everything that needs a whole window
+of re-delivered ``post_id`` within the watermark, and counts in buckets of one
+slide in append mode.  :class:`ClosedWindows` adds closed buckets up to windows.
+Each window is passed on exactly once, with the first closed bucket that reaches
+its end or when the input ends, so everything that needs a whole window
 (ranking, totals, digests, classification) runs on that micro-batch inside
 ``foreachBatch`` as ordinary batch operators.  State stays bounded: rows
 older than the watermark are dropped with their windows.
@@ -11,14 +12,18 @@ older than the watermark are dropped with their windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import hashtags, utc_day
+from feedlens.functions.columns import hashtags, parse_duration, utc_day
 from feedlens.operators import trends
 from feedlens.streaming.runner import write_batch
 
 WATERMARK = "10 seconds"
+BUCKETS = "b bigint, tag string, c bigint"
+REST = -1  # stands for a batch number where windows close because the input ended
 SKETCH_ITEMS = 4096  # tags that a sketch keeps count of
 
 
@@ -46,6 +51,51 @@ def stream_tag_counts(posts: DataFrame, length: str = "60 seconds", slide: str =
                          "tag", F.col("n").cast("bigint").alias("n"))
 
 
+def stream_buckets(posts: DataFrame, slide: str = "2 seconds", delay: str = WATERMARK) -> DataFrame:
+    """Tag counts ``b, tag, c`` of a post stream in buckets of one slide, emitted once the watermark passes their end."""
+    buckets = stream_tags(posts, delay).groupBy(F.window("ts", slide).alias("w"), "tag").agg(F.count(F.lit(1)).alias("c"))
+    return buckets.select(F.unix_micros("w.start").alias("b"), "tag", "c")
+
+
+class ClosedWindows:
+    """``foreachBatch`` callback that passes on the counts of the windows that closed buckets complete.
+
+    Each batch keeps the buckets that later windows need, so neither the stream's
+    state nor the stored buckets hold a row for every window of a tag.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, length: str, slide: str, on_windows: Callable[[DataFrame, int], None]):
+        self.spark, self.table, self.on_windows, self.last = spark, table, on_windows, None
+        self.length, self.slide = parse_duration(length), parse_duration(slide)
+
+    def _read(self, name: str, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(BUCKETS).parquet(f"{self.table}/{name}/batch_id={batch_id}")
+
+    def _windows(self, buckets: DataFrame, after: int | None, until: int | None) -> DataFrame:
+        """Counts of the windows that end after the bucket ``after`` and not after the bucket ``until``."""
+        counts = trends.bucket_windows(buckets, self.length, self.slide)
+        end = F.unix_micros("window_end") - self.slide
+        return counts.where(F.lit(True) if after is None else end > after).where(F.lit(True) if until is None else end <= until)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{self.table}/closed", batch_id)
+        buckets, before = self._read("closed", batch_id), None
+        if batch_id:
+            kept = self._read("kept", batch_id - 1)
+            buckets, before = buckets.union(kept), kept.agg(F.max("b")).first()[0]
+        newest = buckets.agg(F.max("b")).first()[0]
+        if newest != before or not batch_id:
+            self.on_windows(self._windows(buckets, before, newest), batch_id)
+        write_batch(buckets.where(F.col("b") >= F.lit(newest) + self.slide - self.length), f"{self.table}/kept", batch_id)
+        self.last = batch_id
+
+    def finish(self) -> None:
+        """Pass on the windows that were still open at the end of the input."""
+        if self.last is not None:
+            kept = self._read("kept", self.last)
+            self.on_windows(self._windows(kept, kept.agg(F.max("b")).first()[0], None), REST)
+
+
 def sketch_sink(table: str, items: int = SKETCH_ITEMS):
     """``foreachBatch`` callback adding one sketch of the tags for every hour that a batch touches."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
