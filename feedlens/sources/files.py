@@ -2,8 +2,11 @@
 
 * Whole files: ``read_whole_files`` reads any folder tree as one row per file
   (``wholetext``), with the decoded file path.  ``write_whole_files`` writes
-  one file per row, using the row's path as a partition value so the
-  original path survives exactly (Spark escapes and unescapes it).
+  one file per row in folders like those of the row's path, and a table that
+  lists the exact paths.
+* Many small files: tasks write them in place.  Spark's own writer moves every
+  file once more when the job ends, all of them on the driver, and on a local disk
+  starts a process for each.
 * Count snapshots: records ``(<count>,<tag>)`` each followed by a newline.
   The format has no escaping; records are cut after ``)\\n`` when the rest
   starts like a new record, and anything else is quarantined.
@@ -13,17 +16,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-# On a local disk, write no checksum file beside each file; other file systems have none.
-NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-# Characters of a path in one folder's name: escaped or outside ASCII, they can take four bytes each.
-NAME_LENGTH = 60
+# Table in a folder of written files that lists them.
+LISTING = "_files"
+# Longest name of a folder or file; file systems bound it at 255 bytes.
+NAME_LENGTH = 200
+# Bytes of text that a task hands on at a time.
+BATCH_BYTES = 16 * 2**20
 # Cut points between count records: after ")\n" when "(digits,#" follows.
 RECORD_BREAK = r"(?<=\)\n)(?=\([0-9]+,#)"
 # One record: "(" count "," tag ")"; the tag runs to the last ")".
@@ -48,35 +55,87 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     return df.select(F.regexp_replace(decoded, r"^file:", "").alias("path"), "text")
 
 
-def _path_columns(parts: int) -> list[str]:
-    return ["path", *[f"path_{i}" for i in range(1, parts)]]
+def _small_tasks(spark: SparkSession) -> int:
+    """Several tasks per core, since the time that files take is uneven."""
+    return spark.sparkContext.defaultParallelism * 4
 
 
-def write_whole_files(rows: DataFrame, root: str, extra: Sequence[str] = ()) -> int:
-    """Write each ``(path, text)`` row as its own file below ``root``.
+def _write_files(rows: DataFrame, root: str) -> DataFrame:
+    """Write rows ``file, record, ...`` as files below ``root``; the result lists each file with its other columns.
 
-    The path becomes partition folders, a long one several, as file systems bound
-    the length of a name; the result is how many, for :func:`read_written_files`.
-    The text writer ends each file with one newline, which reading removes again.
-    Extra columns are partition levels above the path.
+    Rows of a file lie side by side in one partition.  A task that runs again
+    replaces its files by the same ones.
     """
-    longest = rows.agg(F.max(F.length("path"))).first()[0] or 1
-    names = _path_columns(-(-longest // NAME_LENGTH))
-    pieces = [F.substring("path", i * NAME_LENGTH + 1, NAME_LENGTH).alias(n) for i, n in enumerate(names)]
-    cols = [*extra, *names]
-    (rows.select(*extra, *[F.nullif(p, F.lit("")).alias(n) for p, n in zip(pieces, names, strict=True)], "text").repartition(*cols)
-     .write.mode("overwrite").partitionBy(*cols).text(root))
-    return len(names)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = FileSystem.from_uri(root)
+        folders, name, out = set(), None, None
+        try:
+            for batch in batches:
+                first = []
+                for i, (file, record) in enumerate(zip(batch["file"].to_pylist(), batch["record"].to_pylist(), strict=True)):
+                    if file != name:
+                        if out:
+                            out.close()
+                        folder = f"{base}/{file}".rpartition("/")[0]
+                        if folder not in folders:
+                            store.create_dir(folder, recursive=True)
+                            folders.add(folder)
+                        name, out = file, store.open_output_stream(f"{base}/{file}")
+                        first.append(i)
+                    out.write(record)
+                yield batch.take(pa.array(first, pa.int64())).drop_columns(["record"])
+        finally:
+            if out:
+                out.close()
+
+    kept = rows.withColumn("record", F.col("record").cast("binary"))
+    return kept.mapInArrow(write, kept.drop("record").schema)
+
+
+def _read_files(listing: DataFrame, root: str) -> DataFrame:
+    """The files that ``listing`` names in its column ``file``, each with its whole text as ``value``."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = FileSystem.from_uri(root)
+        for batch in batches:
+            start, size, texts = 0, 0, []
+            for end, file in enumerate(batch["file"].to_pylist(), 1):
+                with store.open_input_stream(f"{base}/{file}") as data:
+                    texts.append(data.read())
+                size += len(texts[-1])
+                if size >= BATCH_BYTES or end == batch.num_rows:
+                    yield batch.slice(start, end - start).append_column("value", pa.array(texts, pa.binary()))
+                    start, size, texts = end, 0, []
+
+    schema = T.StructType([*listing.schema.fields, T.StructField("value", T.BinaryType())])
+    return listing.mapInArrow(read, schema).withColumn("value", F.col("value").cast("string"))
+
 
+def write_whole_files(rows: DataFrame, root: str, extra: Sequence[str] = ()) -> int:
+    """Write each ``(path, text)`` row as its own file below ``root``.
 
-def read_written_files(spark: SparkSession, root: str, extra: Sequence[str] = (), parts: int = 1) -> DataFrame:
+    Folders and files are named like those of the path, percent-encoded; a long name
+    is cut into several folders.  Extra columns are folders above the path.  The
+    result is in how many parts :func:`read_written_files` best reads the files.
+    Each file ends with one newline more than its text, which reading removes again.
+    """
+    # Names of folders end in "@", or in "=" where a name goes on: no file has the name of a folder.
+    path = F.replace(F.url_encode(F.coalesce("path", F.lit(""))), F.lit("%2F"), F.lit("@/"))
+    levels = [F.concat(F.lit(f"{c}="), F.url_encode(F.coalesce(c, F.lit("")))) for c in extra]
+    file = F.regexp_replace(F.concat_ws("/", *levels, F.concat(path, F.lit(".txt"))), f"([^/]{{{NAME_LENGTH}}})(?=[^/])", "$1=/")
+    parts = _small_tasks(rows.sparkSession)
+    texts = rows.select(F.coalesce("path", F.lit("")).alias("path"), *extra, file.alias("file"),
+                        F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("record"))
+    written = _write_files(texts.repartition(parts, "file").sortWithinPartitions("file"), root)
+    written.write.mode("overwrite").parquet(f"{root}/{LISTING}")
+    return parts
+
+
+def read_written_files(spark: SparkSession, root: str, extra: Sequence[str] = (), parts: int | None = None) -> DataFrame:
     """Read back what :func:`write_whole_files` wrote: ``path, <extra>, text``."""
-    names = _path_columns(parts)
-    fields = [T.StructField("value", T.StringType())]
-    fields += [T.StructField(c, T.StringType()) for c in [*extra, *names]]
-    df = spark.read.schema(T.StructType(fields)).text(root, wholetext=True)
+    fields = [T.StructField(c, T.StringType()) for c in ["path", *extra, "file"]]
+    listing = spark.read.schema(T.StructType(fields)).parquet(f"{root}/{LISTING}")
     body = F.expr("substring(value, 1, length(value) - 1)")
-    return df.select(F.concat_ws("", *names).alias("path"), *extra, body.alias("text"))
+    return _read_files(listing.repartition(parts or _small_tasks(spark)), root).select("path", *extra, body.alias("text"))
 
 
 def parse_count_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,15 +181,17 @@ def write_count_snapshots(counts: DataFrame, root: str) -> None:
     """Write each window's counts, in ``pos`` order, under ``tags=<epoch ms>``.
 
     One task writes each window, so a window is one file holding its records
-    in rank order, each followed by a newline.  Windows are hash-spread over
-    several writer tasks per core, since per-file overhead dominates.
+    in rank order, each followed by a newline.  A folder that exists already is
+    refused, since its old windows would stay among the new ones.
     """
+    store, base = FileSystem.from_uri(root)
+    if store.get_file_info(base).type != FileType.NotFound:
+        raise FileExistsError(root)
     rows = count_record_lines(counts).select(
-        F.unix_millis("window_end").alias("tags"), "pos", "record")
-    # Many small folders: spread them over several writer tasks per core.
-    writers = rows.sparkSession.sparkContext.defaultParallelism * 4
-    (rows.repartition(writers, "tags").sortWithinPartitions("tags", "pos")
-     .select("tags", "record").write.mode("overwrite").options(**NO_SIDE_FILES).partitionBy("tags").text(root))
+        F.concat(F.lit("tags="), F.unix_millis("window_end"), F.lit("/part-00000.txt")).alias("file"), "pos",
+        F.concat("record", F.lit("\n")).alias("record"))
+    dealt = rows.repartition(_small_tasks(rows.sparkSession), "file").sortWithinPartitions("file", "pos")
+    _write_files(dealt.select("file", "record"), root).write.format("noop").mode("overwrite").save()
 
 
 def read_count_snapshots(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
