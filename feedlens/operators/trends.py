@@ -119,19 +119,27 @@ def window_counts(tags: DataFrame, length: str | int = "60 seconds",
 
 
 def bucket_windows(buckets: DataFrame, length_us: int, slide_us: int) -> DataFrame:
-    """Window counts from counts ``c`` per bucket ``b`` and tag, fanned out only after the shuffle.
+    """Window counts from counts ``c`` per bucket ``b`` and tag, fanned out only after they are summed.
 
     A bucket goes to the span that its windows end in, or to both if they end in two.
+    There a tag's count rises with the first window that covers the bucket and falls
+    after the last one.  All windows between two changes have the same count.
     """
     span_us = length_us * SPAN
     first, last = F.col("b") + slide_us, F.col("b") + length_us
     spans = F.sequence(F.floor(first / span_us), F.floor(last / span_us))
     dealt = (buckets.select(F.explode(spans).alias("span"), F.pmod(F.xxhash64("tag"), F.lit(SLICES)).alias("slice"), "b", "tag", "c")
              .repartition("span", "slice"))
-    ends = F.sequence(F.greatest(first, F.col("span") * span_us), F.least(last, (F.col("span") + 1) * span_us - slide_us),
-                      F.lit(slide_us).cast("bigint"))
-    counts = (dealt.select("span", "slice", F.explode(ends).alias("end_us"), "tag", "c")
-              .groupBy("span", "slice", "end_us", "tag").agg(F.sum("c").cast("bigint").alias("n")))
+    rise = F.greatest(first, F.col("span") * span_us)
+    fall = F.least(last + slide_us, (F.col("span") + 1) * span_us)
+    changes = dealt.select("span", "slice", "tag", F.inline(F.array(
+        F.struct(rise.alias("end_us"), F.col("c").alias("change")), F.struct(fall.alias("end_us"), (-F.col("c")).alias("change")))))
+    along = Window.partitionBy("span", "slice", "tag").orderBy("end_us")
+    steps = changes.select("tag", "end_us", F.lead("end_us").over(along).alias("next_us"),
+                           F.sum("change").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"))
+    # Of several changes at one end, only the last is followed by a later one, and its sum holds them all.
+    ends = F.sequence(F.col("end_us"), F.col("next_us") - slide_us, F.lit(slide_us).cast("bigint"))
+    counts = steps.filter((F.col("next_us") > F.col("end_us")) & (F.col("n") > 0)).select(F.explode(ends).alias("end_us"), "tag", "n")
     return counts.select(F.timestamp_micros(F.col("end_us") - length_us).alias("window_start"),
                          F.timestamp_micros("end_us").alias("window_end"), "tag", "n")
 
