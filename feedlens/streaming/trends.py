@@ -1,8 +1,9 @@
 """Streaming hashtag windows: counts, rankings, digests, snapshots, predictions.
 
-The stateful part is one plan: a 10 s event-time watermark, de-duplication
-of re-delivered ``post_id`` within the watermark, and counts in buckets of one
-slide in append mode.  :class:`ClosedWindows` adds closed buckets up to windows.
+The stateful part is one plan: a 10 s event-time watermark and the tagged posts
+of each bucket of one slide, one row of state per bucket, in append mode.  A closed
+bucket holds all deliveries of its posts, so :class:`ClosedWindows` counts each
+``post_id`` once there, then adds the buckets up to windows.
 Each window is passed on exactly once, with the first closed bucket that reaches
 its end or when the input ends, so everything that needs a whole window
 (ranking, totals, digests, classification) runs on that micro-batch inside
@@ -52,9 +53,21 @@ def stream_tag_counts(posts: DataFrame, length: str = "60 seconds", slide: str =
 
 
 def stream_buckets(posts: DataFrame, slide: str = "2 seconds", delay: str = WATERMARK) -> DataFrame:
-    """Tag counts ``b, tag, c`` of a post stream in buckets of one slide, emitted once the watermark passes their end."""
-    buckets = stream_tags(posts, delay).groupBy(F.window("ts", slide).alias("w"), "tag").agg(F.count(F.lit(1)).alias("c"))
-    return buckets.select(F.unix_micros("w.start").alias("b"), "tag", "c")
+    """Tagged posts ``b, posts`` of a stream in buckets of one slide, emitted once the watermark passes their end.
+
+    State has a row for each open bucket, not for each post: reading and writing
+    state costs far more per row than per byte.
+    """
+    tagged = (posts.withWatermark("ts", delay).select("ts", "post_id", hashtags(F.col("text")).alias("tags"))
+              .filter(F.size("tags") > 0))
+    buckets = tagged.groupBy(F.window("ts", slide).alias("w")).agg(F.collect_list(F.struct("post_id", "tags")).alias("posts"))
+    return buckets.select(F.unix_micros("w.start").alias("b"), "posts")
+
+
+def bucket_counts(buckets: DataFrame) -> DataFrame:
+    """Tag counts ``b, tag, c`` of closed buckets of :func:`stream_buckets`, a post delivered again counted once."""
+    posts = buckets.select("b", F.inline("posts")).distinct()
+    return posts.select("b", F.explode("tags").alias("tag")).groupBy("b", "tag").agg(F.count(F.lit(1)).alias("c"))
 
 
 class ClosedWindows:
@@ -78,7 +91,7 @@ class ClosedWindows:
         return counts.where(F.lit(True) if after is None else end > after).where(F.lit(True) if until is None else end <= until)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{self.table}/closed", batch_id)
+        write_batch(bucket_counts(batch), f"{self.table}/closed", batch_id)
         buckets, before = self._read("closed", batch_id), None
         if batch_id:
             kept = self._read("kept", batch_id - 1)
