@@ -141,7 +141,6 @@ def counts_sink(table: str):
 def trending_sink(ranked_table: str, digest_table: str | None = None, k: int = 10):
     """Rank each closed window's tags and write top-``k`` rows and compact digests."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         top = trends.top_tags(batch, k).select(
             "window_start", "window_end", F.col("rnk").cast("int").alias("rnk"), "tag", "n", "total")
         top = top.persist()
@@ -149,7 +148,6 @@ def trending_sink(ranked_table: str, digest_table: str | None = None, k: int = 1
         if digest_table:
             write_batch(trends.digest_compact(top), digest_table, batch_id)
         top.unpersist()
-        batch.unpersist()
     return on_batch
 
 
