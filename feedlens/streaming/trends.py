@@ -154,9 +154,7 @@ def trending_sink(ranked_table: str, digest_table: str | None = None, k: int = 1
 def digest_sink(digest_table: str, k: int = 10):
     """Write one compact digest per closed window."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         write_batch(trends.digest_compact(trends.top_tags(batch, k)), digest_table, batch_id)
-        batch.unpersist()
     return on_batch
 
 
