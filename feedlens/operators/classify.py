@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.text import sized_broadcast
+from feedlens.session import materialize
 
 FEATURE_WIDTH = 1 << 20
 SMOOTHING = 1.0
@@ -94,8 +95,9 @@ def fit_naive_bayes(weights: DataFrame, labels: DataFrame, dictionary: DataFrame
     """
     classes = dictionary.select("label_id", "label", "n_docs")
     n_classes = classes.count()
-    s = (weights.join(labels.select("path", "label_id"), "path")
-         .groupBy("label_id", "term").agg(F.sum("weight").alias("s")))
+    # Stored, as the size check below and the model would each add up all documents again.
+    s = materialize(weights.join(labels.select("path", "label_id"), "path")
+                    .groupBy("label_id", "term").agg(F.sum("weight").alias("s")), "class-sums")
     class_mass = s.groupBy("label_id").agg(F.sum("s").alias("mass"))
     per_class = (classes.join(class_mass, "label_id", "left")
                  .select("label_id", "label",

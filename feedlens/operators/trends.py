@@ -144,6 +144,37 @@ def bucket_windows(buckets: DataFrame, length_us: int, slide_us: int) -> DataFra
                          F.timestamp_micros("end_us").alias("window_end"), "tag", "n")
 
 
+def tag_buckets(posts: DataFrame, slide: str | int = "2 seconds") -> DataFrame:
+    """The distinct tags ``b, tag`` of each bucket of one slide; a repeated post changes nothing."""
+    slide_us = parse_duration(slide)
+    bucket = (F.floor(_micros(F.col("ts")) / slide_us) * slide_us).alias("b")
+    return posts.select(bucket, F.explode(hashtags(F.col("text"))).alias("tag")).distinct()
+
+
+def distinct_tag_sums(buckets: DataFrame, values: DataFrame, length_us: int, slide_us: int) -> DataFrame:
+    """``window_end`` and, for each column of ``values`` besides ``tag``, its sum over the window's distinct tags.
+
+    ``buckets`` holds each tag of a bucket once (``b, tag``).  A bucket adds a tag only to
+    those of its windows that no earlier bucket with the tag reaches, which are its last
+    ones.  So the values are summed per bucket and number of such windows, and only these
+    sums are fanned out: their number depends on the time covered, not on the tags.
+    """
+    span_us = length_us * SPAN
+    names = [c for c in values.columns if c != "tag"]
+    sums = [F.sum(c).alias(c) for c in names]
+    # A bucket also goes to the next span if it shares windows with buckets there.
+    own = F.floor(F.col("b") / span_us)
+    spans = F.sequence(own, F.floor((F.col("b") + length_us - slide_us) / span_us))
+    before = F.lag("b").over(Window.partitionBy("span", "tag").orderBy("b"))
+    added = (buckets.select(F.explode(spans).alias("span"), "b", "tag")
+             .withColumn("new_us", F.least(F.col("b") - before, F.lit(length_us).cast("bigint"))).filter(F.col("span") == own))
+    per_bucket = added.join(values, "tag", "left").groupBy("b", "new_us").agg(*sums)
+    last = F.col("b") + length_us
+    ends = F.sequence(last - F.col("new_us") + slide_us, last, F.lit(slide_us).cast("bigint"))
+    return (per_bucket.select(F.explode(ends).alias("end_us"), *names).groupBy("end_us").agg(*sums)
+            .select(F.timestamp_micros("end_us").alias("window_end"), *names))
+
+
 def _rank_spec() -> Window:
     return Window.partitionBy("window_end").orderBy(F.desc("n"), F.asc("tag"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import LETTERS_ONLY, hashtags, parent_name
+from feedlens.functions.columns import LETTERS_ONLY, parent_name, parse_duration
 from feedlens.operators import classify as nb
 from feedlens.operators import classify_ml, lemmas, text, trends
 from feedlens.operators.ordering import numbered
@@ -204,14 +204,13 @@ def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None
     n = train.count()
     tf = nb.term_counts(_terms(spark, data_dir, train)).persist()
     try:
-        idf = nb.idf_table(tf, n)
-        weights = nb.weigh(tf, idf, n)
+        model_dir = model_dir or fresh_dir(spark, "naive-bayes")
+        nb.idf_table(tf, n).write.mode("overwrite").parquet(f"{model_dir}/idf")
+        weights = nb.weigh(tf, spark.read.parquet(f"{model_dir}/idf"), n)
         dictionary = nb.label_dictionary(train).persist()
         labels = nb.encode_labels(train, dictionary).select("path", "label_id")
         model = nb.fit_naive_bayes(weights, labels, dictionary, n, dense=dense)
-        model_dir = model_dir or fresh_dir(spark, "naive-bayes")
         model.write.mode("overwrite").parquet(f"{model_dir}/model")
-        idf.write.mode("overwrite").parquet(f"{model_dir}/idf")
         spark.range(1).select(F.lit(n).alias("n_docs")).write.mode("overwrite").parquet(f"{model_dir}/size")
     finally:
         tf.unpersist()
@@ -313,30 +312,24 @@ def classify_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class of every 30 s hashtag window (its distinct tags as one document)."""
     posts = read_table(spark, data_dir, "posts")
-    counts = trends.window_counts(trends.tag_occurrences(posts), "30 seconds", "2 seconds")
-    tags = posts.select(F.explode(hashtags(F.col("text"))).alias("tag")).distinct()
-    return classify_windows(spark, data_dir, counts, tags)
+    buckets = materialize(trends.tag_buckets(posts, "2 seconds"), "buckets")
+    return classify_windows(spark, data_dir, buckets, parse_duration("30 seconds"), parse_duration("2 seconds"))
 
 
-def classify_windows(spark: SparkSession, data_dir: str, counts: DataFrame, tags: DataFrame | None = None,
+def classify_windows(spark: SparkSession, data_dir: str, buckets: DataFrame, length_us: int, slide_us: int,
                      trained=None) -> DataFrame:
-    """Score windows given their distinct tags ``(window_end, tag, ...)``.
+    """Score sliding windows given the distinct tags ``b, tag`` of their buckets of one slide.
 
     Each window's document is its distinct tags.  A score is a sum over terms, so
     every distinct tag is normalised and scored once per class, and a window only
-    adds up its tags' scores.  ``tags`` holds the distinct tags; where it is not
-    given they are taken from ``counts``, which is then written once, as two
-    branches read it.
+    adds up its tags' scores.  ``buckets`` is read twice, so it should be a stored table.
     """
-    if tags is None:
-        counts = materialize(counts.select("window_end", "tag"), "windows")
-        tags = counts.select("tag").distinct()
+    tags = buckets.select("tag").distinct()
     model, idf, n = trained or train_model(spark, data_dir)
     classes = nb.class_constants(model)
     tf = nb.term_counts(_terms(spark, data_dir, tags, key="tag"), "tag")
     scores = materialize(nb.class_sums(nb.weigh(tf, idf, n), model, classes, "tag"), "tag-scores")
-    sums = (counts.select("window_end", "tag").join(text.sized_broadcast(scores), "tag", "left")
-            .groupBy("window_end").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(len(classes))]))
+    sums = trends.distinct_tag_sums(buckets, text.sized_broadcast(scores), length_us, slide_us)
     return nb.best_class(sums, classes, "window_end").select("window_end", "label_id", "label")
 
 

@@ -44,19 +44,21 @@ PREDICTIONS = T.StructType([T.StructField("window_end", T.TimestampType()),
 
 
 def run_window_job(spark: SparkSession, data_dir: str, name: str, length: str, make_sink,
-                   trigger: dict | None = None, work: str | None = None, more: bool = False) -> str:
+                   trigger: dict | None = None, work: str | None = None, more: bool = False, score=None) -> str:
     """Run a windowed post stream to the end of its input; return its work folder.
 
     ``make_sink(work)`` builds the ``foreachBatch`` callback writing under
-    ``work``.
+    ``work``.  It gets tag counts, or what ``score`` makes of the windows' distinct
+    tags (see :class:`~feedlens.streaming.trends.ClosedWindows`).
     """
     work = work or fresh_dir(spark, name)
     marker, checkpoint = f"{work}/marker", f"{work}/checkpoint"
     runner.prepare_marker_dir(spark, marker)
-    windows = st.ClosedWindows(spark, f"{work}/buckets", length, "2 seconds", make_sink(work))
+    windows = st.ClosedWindows(spark, f"{work}/buckets", length, "2 seconds", make_sink(work), score)
+    in_buckets = st.stream_tag_sets if score else st.stream_buckets
 
     def start(posts: DataFrame):
-        buckets = st.stream_buckets(runner.with_end_marker(spark, posts, marker), "2 seconds")
+        buckets = in_buckets(runner.with_end_marker(spark, posts, marker), "2 seconds")
         return runner.start(buckets, checkpoint, windows, "append", trigger or DRAIN, None)
 
     runner.replay(spark, data_dir, "posts", start)
@@ -106,11 +108,11 @@ def classify_trends_stream(spark: SparkSession, data_dir: str, work: str | None
     """Class of each closed 30 s window, by a model trained once before the stream."""
     trained = corpus.train_model(spark, data_dir)
 
-    def classify(batch: DataFrame) -> DataFrame:
-        return corpus.classify_windows(spark, data_dir, batch, trained=trained)
+    def classify(buckets: DataFrame, length_us: int, slide_us: int) -> DataFrame:
+        return corpus.classify_windows(spark, data_dir, buckets, length_us, slide_us, trained)
 
     work = run_window_job(spark, data_dir, "classify-stream", "30 seconds",
-                          lambda w: st.classify_sink(f"{w}/predictions", classify), work=work, more=more)
+                          lambda w: st.predictions_sink(f"{w}/predictions"), work=work, more=more, score=classify)
     return runner.read_batches(spark, f"{work}/predictions", PREDICTIONS)
 
 

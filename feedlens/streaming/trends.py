@@ -64,6 +64,22 @@ def stream_buckets(posts: DataFrame, slide: str = "2 seconds", delay: str = WATE
     return buckets.select(F.unix_micros("w.start").alias("b"), "posts")
 
 
+def stream_tag_sets(posts: DataFrame, slide: str = "2 seconds", delay: str = WATERMARK) -> DataFrame:
+    """Distinct tags ``b, tags`` of a stream in buckets of one slide, emitted once the watermark passes their end.
+
+    For jobs that need no counts.  A post delivered again adds nothing to a set, so state
+    holds a bucket's tags without its posts.
+    """
+    tags = posts.withWatermark("ts", delay).select("ts", F.explode(hashtags(F.col("text"))).alias("tag"))
+    buckets = tags.groupBy(F.window("ts", slide).alias("w")).agg(F.collect_set("tag").alias("tags"))
+    return buckets.select(F.unix_micros("w.start").alias("b"), "tags")
+
+
+def bucket_tags(buckets: DataFrame) -> DataFrame:
+    """Tags ``b, tag`` of closed buckets of :func:`stream_tag_sets`."""
+    return buckets.select("b", F.explode("tags").alias("tag"))
+
+
 def bucket_counts(buckets: DataFrame) -> DataFrame:
     """Tag counts ``b, tag, c`` of closed buckets of :func:`stream_buckets`, a post delivered again counted once."""
     posts = buckets.select("b", F.inline("posts")).distinct()
@@ -75,23 +91,29 @@ class ClosedWindows:
 
     Each batch keeps the buckets that later windows need, so neither the stream's
     state nor the stored buckets hold a row for every window of a tag.
+
+    With ``score``, the stream is one of :func:`stream_tag_sets`, and ``score(buckets,
+    length_us, slide_us)`` makes the rows of windows, with their ``window_end``, in place
+    of counts.  Stored buckets then have no ``c``.
     """
 
-    def __init__(self, spark: SparkSession, table: str, length: str, slide: str, on_windows: Callable[[DataFrame, int], None]):
+    def __init__(self, spark: SparkSession, table: str, length: str, slide: str, on_windows: Callable[[DataFrame, int], None],
+                 score: Callable[[DataFrame, int, int], DataFrame] | None = None):
         self.spark, self.table, self.on_windows, self.last = spark, table, on_windows, None
+        self.rows, self.windows = (bucket_tags, score) if score else (bucket_counts, trends.bucket_windows)
         self.length, self.slide = parse_duration(length), parse_duration(slide)
 
     def _read(self, name: str, batch_id: int) -> DataFrame:
         return self.spark.read.schema(BUCKETS).parquet(f"{self.table}/{name}/batch_id={batch_id}")
 
     def _windows(self, buckets: DataFrame, after: int | None, until: int | None) -> DataFrame:
-        """Counts of the windows that end after the bucket ``after`` and not after the bucket ``until``."""
-        counts = trends.bucket_windows(buckets, self.length, self.slide)
+        """Rows of the windows that end after the bucket ``after`` and not after the bucket ``until``."""
+        windows = self.windows(buckets, self.length, self.slide)
         end = F.unix_micros("window_end") - self.slide
-        return counts.where(F.lit(True) if after is None else end > after).where(F.lit(True) if until is None else end <= until)
+        return windows.where(F.lit(True) if after is None else end > after).where(F.lit(True) if until is None else end <= until)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(bucket_counts(batch), f"{self.table}/closed", batch_id)
+        write_batch(self.rows(batch), f"{self.table}/closed", batch_id)
         buckets, before = self._read("closed", batch_id), None
         if batch_id:
             kept = self._read("kept", batch_id - 1)
@@ -181,10 +203,10 @@ def snapshot_sink(snapshot_table: str, k: int = 10):
     return on_batch
 
 
-def classify_sink(prediction_table: str, classify):
-    """Classify each closed window with ``classify(counts) -> predictions``."""
+def predictions_sink(prediction_table: str):
+    """``foreachBatch`` callback appending closed windows' predictions, one folder per batch."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(classify(batch), prediction_table, batch_id)
+        write_batch(batch.select("window_end", "label_id", "label"), prediction_table, batch_id)
     return on_batch
 
 
